@@ -72,13 +72,16 @@ def stack_rooms(lookup: DataFrame, children: dict[str, DataFrame],
     partitioning of the parent de-duplication.
     """
     parts = []
-    for name in ("hand_hygiene_rooms", "kmc_rooms"):
+    for name in children:
         rows = distinct_copies(children[name]) if distinct else children[name]
         answers = HAND_HYGIENE_ANSWERS if name == "hand_hygiene_rooms" else KMC_ANSWERS
         norm = normalize_rooms(rows, name)
         parts.append(norm.select("table_name", "_index", "_parent_index",
                                  "_submission__uuid", "unit", "variant", "room", *answers))
     rows = union_all_by_name(parts)
+    for answer in ROOM_COMPARE:
+        if answer not in rows.columns:
+            rows = rows.withColumn(answer, F.lit(None).cast("long"))
     p = lookup.select("_parent_index", "_submission__uuid",
                       F.col("site").alias("__p_site"), F.col("unit").alias("__p_unit"),
                       F.col("form_variant").alias("__p_variant"),
