@@ -36,7 +36,7 @@ def parse_received(text: Column | str) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(s, RECEIVED_PATTERN, i)
 
-    matched = s.rlike(RECEIVED_PATTERN)
+    matched = s.rlike(RECEIVED_PATTERN) & ((part(5) == "") | (part(7).cast("int") < 60))
     has_time = part(5) != ""
     fraction = F.rpad(F.substring(part(8), 1, 6), 6, "0")
     seconds = F.when(has_time, F.concat(part(7), F.lit("."), fraction)).otherwise(F.lit("0"))

@@ -111,3 +111,119 @@ def keyed_parents(checklists: DataFrame, facilities: DataFrame,
                   unit_codes: DataFrame) -> DataFrame:
     """Checklist rows with their visit key and parsed receipt time."""
     return with_visit_fields(decode_site_unit(checklists, facilities, unit_codes))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# SQL fragments restating the preset for DuckDB over the tables registered as views.
+# Tests run each query's reference SQL and compare it with the Spark result.
+
+_DATE_PATTERN = r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{1,2}):(\d{1,2})(?:\.(\d+))?)?"
+
+
+def received_sql(col: str) -> str:
+    """DuckDB expression parsing a receipt time text like ``parse_received``."""
+    t = f"trim({col})"
+    n = f"replace({t}, '/', '-')"
+
+    def g(i: int) -> str:
+        return f"regexp_extract({n}, '{_DATE_PATTERN}', {i})"
+
+    def two(i: int) -> str:
+        return f"lpad(coalesce(nullif({g(i)}, ''), '0'), 2, '0')"
+
+    text = (f"{g(1)} || '-' || lpad({g(2)}, 2, '0') || '-' || lpad({g(3)}, 2, '0') || ' ' || "
+            f"{two(4)} || ':' || {two(5)} || ':' || {two(6)} || '.' || "
+            f"rpad(left({g(7)}, 6), 6, '0')")
+    slash = _DATE_PATTERN.replace("-", "/")
+    return (f"(CASE WHEN regexp_full_match({t}, '{_DATE_PATTERN}') "
+            f"OR regexp_full_match({t}, '{slash}') "
+            f"THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S.%f') END)")
+
+
+def whole_number_sql(col: str) -> str:
+    """DuckDB expression reading the first number of a text, truncated to a whole number."""
+    token = rf"nullif(regexp_extract({col}, '(-?(?:\d[\d,]*(?:\.\d*)?|\.\d+))', 1), '')"
+    return f"CAST(trunc(TRY_CAST(replace({token}, ',', '') AS DOUBLE)) AS BIGINT)"
+
+
+def differs_sql(col: str) -> str:
+    """DuckDB aggregate: does the group hold two different values (NULL is a value)?"""
+    return (f"(count(DISTINCT {col}) + max(CASE WHEN {col} IS NULL THEN 1 ELSE 0 END)) > 1")
+
+
+def discrep_sql(cols, when: str | None = None) -> tuple[str, str]:
+    """DuckDB expressions for ``col_discrep_count`` and ``col_discrep`` over flag columns
+    named ``f_<col>``."""
+    count = " + ".join(f"CAST(f_{c} AS INTEGER)" for c in cols)
+    names = ", ".join(f"CASE WHEN f_{c} THEN '{c}' END" for c in cols)
+    count_sql = f"CAST(nullif({count}, 0) AS BIGINT)"
+    names_sql = f"nullif(concat_ws(', ', {names}), '')"
+    if when:
+        count_sql = f"CASE WHEN {when} THEN {count_sql} END"
+        names_sql = f"CASE WHEN {when} THEN {names_sql} END"
+    return count_sql, names_sql
+
+
+KEYED_PARENTS_SQL = f"""
+keyed AS (
+  SELECT c.*, f.facility_code AS site, u.unit_code AS unit,
+         CAST(c.Date_and_time_of_visit AS DATE) AS visit_date,
+         {received_sql('c._submission_time')} AS received
+  FROM checklists c
+  LEFT JOIN facilities f ON c.Hospital_Name = f.facility_code
+  LEFT JOIN unit_codes u ON c.Unit_Name = u.unit_code)"""
+
+# Submissions (one row per _index, the copy of the smallest export file) with their key.
+SUBMISSIONS_SQL = KEYED_PARENTS_SQL + """,
+subs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY _index ORDER BY export_file) AS rn FROM keyed)
+  WHERE rn = 1)"""
+
+# Winner of each visit key: latest received (NULL last), then lowest _index.
+WINNERS_SQL = SUBMISSIONS_SQL + """,
+winners AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY site, unit, visit_date
+                                 ORDER BY received DESC NULLS LAST, _index) AS rn FROM subs)
+  WHERE rn = 1)"""
+
+
+def null_safe_on(left: str, right: str, cols) -> str:
+    """SQL join condition where NULL key values match each other."""
+    return " AND ".join(f"{left}.{c} IS NOT DISTINCT FROM {right}.{c}" for c in cols)
+
+
+def audit_sql(source: str, keys, order: str, id_lists, compare, when: str | None = None,
+              names: str = "") -> str:
+    """DuckDB SELECT of a duplicate audit over CTE ``source`` (after a WITH list).
+
+    ``id_lists`` holds (column, count name, list name); lists are the distinct values in
+    ascending ``order`` of their first row; ``names`` adds label joins for site and unit.
+    """
+    k = ", ".join(keys)
+    parts = []
+    for i, (col, count_name, list_name) in enumerate(id_lists):
+        parts.append(
+            f"l{i} AS (SELECT {k}, count(*) AS {count_name}, "
+            f"string_agg(coalesce(CAST(v AS VARCHAR), 'NA'), ', ' ORDER BY o, v) AS {list_name} "
+            f"FROM (SELECT {k}, {col} AS v, min({order}) AS o FROM {source} GROUP BY ALL) "
+            f"GROUP BY ALL)")
+    flags = ", ".join(f"{differs_sql(c)} AS f_{c}" for c in compare)
+    parts.append(f"fl AS (SELECT {k}, count(*) AS submissions"
+                 f"{', ' + flags if flags else ''} FROM {source} GROUP BY ALL)")
+    joins = " ".join(f"JOIN l{i} ON {null_safe_on('fl', f'l{i}', keys)}"
+                     for i in range(len(id_lists)))
+    cols = ", ".join(f"fl.{c}" for c in keys)
+    lists = ", ".join(f"{count_name}, {list_name}" for _, count_name, list_name in id_lists)
+    discrep = ""
+    if compare:
+        cnt, nm = discrep_sql(compare, when)
+        discrep = f", {cnt} AS col_discrep_count, {nm} AS col_discrep"
+    label = ""
+    if names:
+        label = (" LEFT JOIN facilities fa ON fl.site = fa.facility_code"
+                 " LEFT JOIN unit_codes un ON fl.unit = un.unit_code")
+        cols += ", fa.facility_name, un.unit_name"
+    return (", ".join(parts) +
+            f" SELECT {cols}, submissions, {lists}{discrep} FROM fl {joins}{label}")

@@ -16,9 +16,12 @@ from formsift.operators.audit import (disagreement_flags_long, duplicate_audit,
 from formsift.operators.ranking import global_rank
 from formsift.operators.resolve import keep_latest, superseded_rows
 from formsift.operators.tables import columns_between, distinct_copies, rows_in_repeated_keys
-from formsift.plans.checklist import (PARENT_ANSWERS, PARENT_AUDIT, PARENT_COMPARE,
-                                      PARENT_KEY, WEEK_MIDPOINT_YEARS, add_names,
-                                      decode_site_unit, keyed_parents)
+from formsift.plans.checklist import (KEYED_PARENTS_SQL, PARENT_ANSWERS, PARENT_AUDIT,
+                                      PARENT_COMPARE, PARENT_KEY, SUBMISSIONS_SQL,
+                                      WEEK_MIDPOINT_YEARS, WINNERS_SQL, add_names, audit_sql,
+                                      decode_site_unit, keyed_parents, null_safe_on,
+                                      received_sql, whole_number_sql)
+from formsift.sources.schemas import CHECKLISTS
 from formsift.sources.tables import Tables
 
 
@@ -247,3 +250,114 @@ def ranked_parent_audit(spark: SparkSession, root: str) -> DataFrame:
     ranked = rank_parent_audit(audit_parents(t.checklists, t.facilities, t.unit_codes))
     return ranked.select("site", "unit", "visit_date", "report_rank")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PARENT_IDS = (("_uuid", "uuid_count", "uuids"), ("_index", "index_count", "indexes"))
+_AUDIT_COLUMNS = ("site, facility_name, unit, unit_name, visit_date, submissions, uuid_count, "
+                  "uuids, index_count, indexes")
+
+PARENT_DUPLICATE_AUDIT_SQL = (
+    f"WITH a AS (WITH {KEYED_PARENTS_SQL}, "
+    + audit_sql("keyed", PARENT_KEY, "_index", _PARENT_IDS, PARENT_COMPARE, names="y")
+    + f") SELECT {_AUDIT_COLUMNS}, col_discrep_count, col_discrep FROM a")
+
+PARENT_DUPLICATE_SUMMARY_SQL = (
+    f"WITH a AS (WITH {KEYED_PARENTS_SQL}, "
+    + audit_sql("keyed", PARENT_KEY, "_index", _PARENT_IDS, (), names="y")
+    + f") SELECT {_AUDIT_COLUMNS} FROM a")
+
+_CHECKLIST_COLUMNS_SQL = ", ".join(f'"{c}"' for c in CHECKLISTS.names)
+
+PARENT_LATEST_CLEAN_SQL = f"WITH {WINNERS_SQL} SELECT {_CHECKLIST_COLUMNS_SQL} FROM winners"
+
+SUPERSEDED_SUBMISSIONS_SQL = f"""WITH {WINNERS_SQL}
+SELECT s._index, s._uuid, w._index AS winner_index, s.received, w.received AS winner_received
+FROM subs s JOIN winners w ON {null_safe_on('s', 'w', PARENT_KEY)}
+WHERE s._index <> w._index"""
+
+DECODE_SITE_UNIT_LABELS_SQL = """
+SELECT c._index, c.export_file, f.facility_code AS site, f.facility_name,
+       u.unit_code AS unit, u.unit_name
+FROM checklists c LEFT JOIN facilities f ON c.Hospital_Name = f.facility_code
+LEFT JOIN unit_codes u ON c.Unit_Name = u.unit_code"""
+
+SUBMISSION_TIME_PARSE_SQL = f"""
+SELECT DISTINCT _index, _submission_time, {received_sql('_submission_time')} AS received
+FROM checklists"""
+
+
+def _week_mid_sql(day: str) -> str:
+    years = ", ".join(str(y) for y in WEEK_MIDPOINT_YEARS)
+    return (f"CASE WHEN year({day}) IN ({years}) THEN CAST(date_trunc('year', {day}) + "
+            f"INTERVAL 1 DAY * (7 * ((dayofyear({day}) - 1) // 7) + 3) AS DATE) END")
+
+
+PREPARE_SUBMISSIONS_SQL = f"""WITH {SUBMISSIONS_SQL}
+SELECT s._index, s._uuid, s.site, f.facility_name, s.unit, u.unit_name, s.visit_date,
+       {_week_mid_sql('s.visit_date')} AS week_visit_mid, s.received
+FROM subs s LEFT JOIN facilities f ON s.site = f.facility_code
+LEFT JOIN unit_codes u ON s.unit = u.unit_code"""
+
+VISIT_WEEK_MIDPOINT_SQL = f"""
+SELECT DISTINCT _index, CAST(Date_and_time_of_visit AS DATE) AS visit_date,
+       {_week_mid_sql('CAST(Date_and_time_of_visit AS DATE)')} AS week_visit_mid
+FROM checklists"""
+
+FORM_TIMES_FROM_SERIAL_SQL = """
+WITH s AS (SELECT DISTINCT _index, CAST(round((start - 25569) * 86400000) AS BIGINT) AS s_ms,
+                  CAST(round(("end" - 25569) * 86400000) AS BIGINT) AS e_ms FROM checklists),
+t AS (SELECT _index, CAST(make_timestamp(s_ms * 1000) AS TIMESTAMP) AS start_time,
+             CAST(make_timestamp(e_ms * 1000) AS TIMESTAMP) AS end_time,
+             (e_ms - s_ms) / 60000.0 AS form_minutes FROM s)
+SELECT _index, start_time, end_time, strftime(start_time, '%Y-%m-%d %H:%M:%S') AS start_text,
+       strftime(end_time, '%Y-%m-%d %H:%M:%S') AS end_text, form_minutes FROM t"""
+
+STAFF_COUNT_PARSE_SQL = f"""
+SELECT DISTINCT _index, staff_on_duty, {whole_number_sql('staff_on_duty')} AS staff,
+       {whole_number_sql('staff_on_duty')} IS NOT NULL AS parsed FROM checklists"""
+
+DUPLICATE_SUBMISSION_ROWS_SQL = f"""WITH {KEYED_PARENTS_SQL},
+sizes AS (SELECT site, unit, visit_date, count(*) AS group_size FROM keyed GROUP BY ALL)
+SELECT k.site, k.unit, k.visit_date, k._index, k.export_file, s.group_size
+FROM keyed k JOIN sizes s ON {null_safe_on('k', 's', PARENT_KEY)} WHERE s.group_size >= 2"""
+
+ANSWER_DISAGREEMENT_FLAGS_SQL = f"""WITH {KEYED_PARENTS_SQL},
+sizes AS (SELECT site, unit, visit_date FROM keyed GROUP BY ALL HAVING count(*) >= 2),
+rep AS (SELECT k.* FROM keyed k JOIN sizes s ON {null_safe_on('k', 's', PARENT_KEY)}),
+cells AS ({' UNION ALL '.join(
+    f"SELECT site, unit, visit_date, '{c}' AS column_name, {i + 1} AS position, "
+    f"CAST({c} AS VARCHAR) AS value FROM rep" for i, c in enumerate(PARENT_COMPARE))})
+SELECT site, unit, visit_date, column_name, CAST(position AS BIGINT) AS position,
+       count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1 AS differs,
+       CAST(count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+       AS distinct_values
+FROM cells GROUP BY site, unit, visit_date, column_name, position"""
+
+ANSWERS_LONG_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT _index, '{c}' AS question, {c} AS answer FROM checklists"
+    for c in PARENT_ANSWERS)
+
+RANKED_PARENT_AUDIT_SQL = f"""WITH r AS ({PARENT_DUPLICATE_AUDIT_SQL})
+SELECT site, unit, visit_date, row_number() OVER (
+  ORDER BY col_discrep_count DESC NULLS LAST, submissions DESC NULLS LAST,
+           visit_date ASC NULLS LAST, site ASC NULLS LAST, unit ASC NULLS LAST) AS report_rank
+FROM r"""
+
+REFERENCE_SQL = {
+    "parent_duplicate_audit": PARENT_DUPLICATE_AUDIT_SQL,
+    "parent_duplicate_summary": PARENT_DUPLICATE_SUMMARY_SQL,
+    "parent_latest_clean": PARENT_LATEST_CLEAN_SQL,
+    "superseded_submissions": SUPERSEDED_SUBMISSIONS_SQL,
+    "decode_site_unit_labels": DECODE_SITE_UNIT_LABELS_SQL,
+    "submission_time_parse": SUBMISSION_TIME_PARSE_SQL,
+    "prepare_submissions": PREPARE_SUBMISSIONS_SQL,
+    "visit_week_midpoint": VISIT_WEEK_MIDPOINT_SQL,
+    "form_times_from_serial": FORM_TIMES_FROM_SERIAL_SQL,
+    "staff_count_parse": STAFF_COUNT_PARSE_SQL,
+    "duplicate_submission_rows": DUPLICATE_SUBMISSION_ROWS_SQL,
+    "answer_disagreement_flags": ANSWER_DISAGREEMENT_FLAGS_SQL,
+    "answers_long": ANSWERS_LONG_SQL,
+    "ranked_parent_audit": RANKED_PARENT_AUDIT_SQL,
+}
