@@ -13,7 +13,8 @@ from formsift.operators.tables import (distinct_copies, first_per_group, null_sa
                                        union_all_by_name)
 from formsift.plans.checklist import (HAND_HYGIENE_ANSWERS, KMC_ANSWERS, KMC_UNIT,
                                       ROOM_AUDIT, ROOM_COMPARE, ROOM_KEY, ROOM_TABLES,
-                                      add_names, decode_site_unit)
+                                      SUBMISSIONS_SQL, WINNERS_SQL, add_names, audit_sql,
+                                      decode_site_unit, null_safe_on)
 from formsift.plans.parent import clean_parents, latest_parents
 from formsift.sources.tables import Tables
 
@@ -319,3 +320,162 @@ def same_room_twice_in_submission(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_list("_index")).alias("child_indexes"))
     return grouped.where(F.col("copies") >= 2)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _norm_sql(table: str, source: str) -> str:
+    cols = ROOM_TABLES[table]
+    room = f"coalesce({', '.join(c for c, _, _ in cols)})"
+    if table == "kmc_rooms":
+        unit = f"CAST({KMC_UNIT} AS BIGINT)"
+    else:
+        unit = "CASE " + " ".join(f"WHEN {c} IS NOT NULL THEN {u}" for c, u, _ in cols) + " END"
+    variant = "CASE " + " ".join(f"WHEN {c} IS NOT NULL THEN '{v}'" for c, _, v in cols) + " END"
+    filled = " + ".join(f"CAST({c} IS NOT NULL AS BIGINT)" for c, _, _ in cols)
+    mine = HAND_HYGIENE_ANSWERS if table == "hand_hygiene_rooms" else KMC_ANSWERS
+    answers = ", ".join(a if a in mine else f"CAST(NULL AS BIGINT) AS {a}" for a in ROOM_COMPARE)
+    return (f"SELECT '{table}' AS table_name, _index, _parent_index, _submission__uuid, "
+            f"{room} AS room, CAST({unit} AS BIGINT) AS unit, {variant} AS variant, "
+            f"CAST({filled} AS BIGINT) AS rooms_filled, {answers} FROM {source}")
+
+
+def _distinct_sql(table: str) -> str:
+    return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
+            f"(PARTITION BY _index ORDER BY export_file) AS rn FROM {table}) WHERE rn = 1")
+
+
+# Normalised distinct room rows of both tables (CTE ``norm``).
+NORMALIZED_ROOMS_SQL = (
+    f"hh AS ({_distinct_sql('hand_hygiene_rooms')}), km AS ({_distinct_sql('kmc_rooms')}), "
+    f"norm AS ({_norm_sql('hand_hygiene_rooms', 'hh')} UNION ALL {_norm_sql('kmc_rooms', 'km')})")
+
+
+def _stack_sql(name: str, rows: str, parents: str) -> str:
+    return f"""{name} AS (
+  SELECT n.table_name, n._index, n._parent_index, n._submission__uuid, n.unit,
+         CASE WHEN p.unit = n.unit AND p.form_variant = n.variant THEN p.site END AS site,
+         CASE WHEN p.unit = n.unit AND p.form_variant = n.variant THEN p.visit_date END
+           AS visit_date,
+         n.room, {', '.join('n.' + a for a in ROOM_COMPARE)}
+  FROM {rows} n LEFT JOIN (
+    SELECT x._index AS _parent_index, x._uuid AS _submission__uuid, x.site, x.unit,
+           fa.form_variant, x.visit_date
+    FROM {parents} x LEFT JOIN facilities fa ON x.site = fa.facility_code) p
+  ON n._parent_index = p._parent_index AND n._submission__uuid = p._submission__uuid)"""
+
+
+# Room rows over cleaned parents and cascaded children (CTEs ``surv`` and ``stk``).
+CLEANED_ROOMS_SQL = (WINNERS_SQL + ", " + NORMALIZED_ROOMS_SQL + """,
+lost AS (SELECT _index FROM subs EXCEPT SELECT _index FROM winners),
+surv AS (SELECT * FROM norm WHERE _parent_index NOT IN (SELECT _index FROM lost)), """
+                     + _stack_sql("stk", "surv", "winners"))
+
+_ROOM_IDS = (("_submission__uuid", "uuid_count", "uuids"),
+             ("_parent_index", "index_count", "indexes"))
+_KEY = ", ".join(ROOM_KEY)
+
+ROOM_DUPLICATE_AUDIT_SQL = (
+    f"WITH a AS (WITH {CLEANED_ROOMS_SQL}, "
+    + audit_sql("stk", ROOM_KEY, "_index", _ROOM_IDS, ROOM_COMPARE, when="fl.room IS NOT NULL",
+                names="y")
+    + ") SELECT unit, unit_name, site, facility_name, visit_date, room, submissions, "
+      "uuid_count, uuids, index_count, indexes, col_discrep_count, col_discrep FROM a")
+
+ROOM_DUPLICATE_SUMMARY_SQL = (
+    f"WITH {SUBMISSIONS_SQL}, {NORMALIZED_ROOMS_SQL}, {_stack_sql('stk0', 'norm', 'subs')}, "
+    "stk AS (SELECT * FROM stk0 WHERE room IS NOT NULL), "
+    + audit_sql("stk", ROOM_KEY, "_index", _ROOM_IDS, ()))
+
+CASCADE_CHILD_DELETES_SQL = (
+    f"WITH {CLEANED_ROOMS_SQL} SELECT table_name, _index, _parent_index FROM surv")
+
+NORMALIZE_ROOM_ROWS_SQL = (
+    f"WITH {NORMALIZED_ROOMS_SQL} SELECT table_name, _index, _parent_index, unit, variant, "
+    "room, rooms_filled FROM norm")
+
+PARENT_LOOKUP_SQL = f"""WITH {SUBMISSIONS_SQL}
+SELECT s._index AS _parent_index, s._uuid AS _submission__uuid, s.site, s.unit,
+       fa.form_variant, s.visit_date
+FROM subs s LEFT JOIN facilities fa ON s.site = fa.facility_code"""
+
+STACK_ROOM_ROWS_SQL = (
+    f"WITH {SUBMISSIONS_SQL}, {NORMALIZED_ROOMS_SQL}, {_stack_sql('stk', 'norm', 'subs')} "
+    f"SELECT {', '.join(STACKED_COLUMNS)} FROM stk")
+
+_ELIGIBLE_SQL = f"""elig AS (
+  SELECT {_KEY}, min(_parent_index) AS p, max(_index) AS keep_index FROM stk GROUP BY ALL
+  HAVING count(*) >= 2 AND count(DISTINCT _parent_index) = 1),
+matches AS (
+  SELECT e.unit, e.site, e.visit_date, e.room, s.table_name, s._index, s._parent_index
+  FROM elig e JOIN surv s ON s._parent_index = e.p AND s.room IS NOT DISTINCT FROM e.room)"""
+
+MATCH_CHILD_DUPLICATES_SQL = f"WITH {CLEANED_ROOMS_SQL}, {_ELIGIBLE_SQL} SELECT * FROM matches"
+
+EARLIEST_CHILD_ROWS_SQL = (
+    f"WITH {CLEANED_ROOMS_SQL}, {_ELIGIBLE_SQL} SELECT {_KEY}, table_name, min(_index) AS "
+    "_index, min(_parent_index) AS _parent_index FROM matches GROUP BY ALL")
+
+LATEST_CHILD_ROWS_SQL = EARLIEST_CHILD_ROWS_SQL.replace("min(_index)", "max(_index)")
+
+# Room rows left by each deletion mode (CTEs ``coded`` and ``documented``).
+ROOM_CLEAN_SQL = f"""{CLEANED_ROOMS_SQL}, {_ELIGIBLE_SQL},
+earliest AS (SELECT table_name, min(_index) AS _index FROM matches
+             GROUP BY {_KEY}, table_name),
+coded AS (SELECT s.* FROM surv s WHERE NOT EXISTS (
+  SELECT 1 FROM earliest e WHERE e.table_name = s.table_name AND e._index = s._index)),
+dropped AS (SELECT s.table_name, s._index FROM stk s JOIN elig e
+  ON {null_safe_on('s', 'e', ROOM_KEY)} WHERE e.room IS NOT NULL AND s._index <> e.keep_index),
+documented AS (SELECT s.* FROM surv s WHERE NOT EXISTS (
+  SELECT 1 FROM dropped d WHERE d.table_name = s.table_name AND d._index = s._index))"""
+
+ROOM_DUPLICATE_CLEAN_SQL = (
+    f"WITH {ROOM_CLEAN_SQL} SELECT table_name, _index, _parent_index FROM coded")
+ROOM_DUPLICATE_CLEAN_DOCUMENTED_SQL = (
+    f"WITH {ROOM_CLEAN_SQL} SELECT table_name, _index, _parent_index FROM documented")
+
+UNRESOLVED_ROOM_GROUPS_SQL = f"""WITH a AS ({ROOM_DUPLICATE_AUDIT_SQL})
+SELECT {_KEY}, submissions, index_count FROM a WHERE submissions >= 2 AND index_count >= 2"""
+
+RANKED_ROOM_AUDIT_SQL = f"""WITH a AS ({ROOM_DUPLICATE_AUDIT_SQL})
+SELECT {_KEY}, row_number() OVER (
+  ORDER BY col_discrep_count DESC NULLS LAST, uuid_count DESC NULLS LAST,
+           unit ASC NULLS LAST, site ASC NULLS LAST, visit_date ASC NULLS LAST,
+           room ASC NULLS LAST) AS report_rank FROM a"""
+
+CONTRADICTORY_ROOM_ROWS_SQL = f"""WITH {SUBMISSIONS_SQL}, {NORMALIZED_ROOMS_SQL},
+p AS (SELECT s._index AS _parent_index, s._uuid AS _submission__uuid, s.unit,
+             fa.form_variant FROM subs s LEFT JOIN facilities fa ON s.site = fa.facility_code),
+j AS (SELECT n.*, p._parent_index IS NOT NULL AS found, p.unit AS p_unit,
+             p.form_variant AS p_variant
+      FROM norm n LEFT JOIN p ON n._parent_index = p._parent_index
+      AND n._submission__uuid = p._submission__uuid WHERE n.room IS NOT NULL)
+SELECT table_name, _index, _parent_index, reason FROM (
+  SELECT *, CASE WHEN NOT found THEN 'no_parent'
+                 WHEN p_unit IS DISTINCT FROM unit THEN 'unit'
+                 WHEN p_variant IS DISTINCT FROM variant THEN 'variant'
+                 WHEN rooms_filled = 2 THEN 'two_rooms' END AS reason FROM j)
+WHERE reason IS NOT NULL"""
+
+SAME_ROOM_TWICE_IN_SUBMISSION_SQL = f"""WITH {NORMALIZED_ROOMS_SQL}
+SELECT table_name, _parent_index, unit, room, count(*) AS copies,
+       list(_index ORDER BY _index) AS child_indexes
+FROM norm WHERE room IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""
+
+REFERENCE_SQL = {
+    "room_duplicate_audit": ROOM_DUPLICATE_AUDIT_SQL,
+    "room_duplicate_summary": ROOM_DUPLICATE_SUMMARY_SQL,
+    "cascade_child_deletes": CASCADE_CHILD_DELETES_SQL,
+    "normalize_room_rows": NORMALIZE_ROOM_ROWS_SQL,
+    "parent_lookup": PARENT_LOOKUP_SQL,
+    "stack_room_rows": STACK_ROOM_ROWS_SQL,
+    "match_child_duplicates": MATCH_CHILD_DUPLICATES_SQL,
+    "earliest_child_rows": EARLIEST_CHILD_ROWS_SQL,
+    "latest_child_rows": LATEST_CHILD_ROWS_SQL,
+    "room_duplicate_clean": ROOM_DUPLICATE_CLEAN_SQL,
+    "room_duplicate_clean_documented": ROOM_DUPLICATE_CLEAN_DOCUMENTED_SQL,
+    "unresolved_room_groups": UNRESOLVED_ROOM_GROUPS_SQL,
+    "ranked_room_audit": RANKED_ROOM_AUDIT_SQL,
+    "contradictory_room_rows": CONTRADICTORY_ROOM_ROWS_SQL,
+    "same_room_twice_in_submission": SAME_ROOM_TWICE_IN_SUBMISSION_SQL,
+}
