@@ -288,7 +288,7 @@ SELECT DISTINCT _index, _submission_time, {received_sql('_submission_time')} AS
 FROM checklists"""
 
 
-def _week_mid_sql(day: str) -> str:
+def week_mid_sql(day: str) -> str:
     years = ", ".join(str(y) for y in WEEK_MIDPOINT_YEARS)
     return (f"CASE WHEN year({day}) IN ({years}) THEN CAST(date_trunc('year', {day}) + "
             f"INTERVAL 1 DAY * (7 * ((dayofyear({day}) - 1) // 7) + 3) AS DATE) END")
@@ -296,13 +296,13 @@ def _week_mid_sql(day: str) -> str:
 
 PREPARE_SUBMISSIONS_SQL = f"""WITH {SUBMISSIONS_SQL}
 SELECT s._index, s._uuid, s.site, f.facility_name, s.unit, u.unit_name, s.visit_date,
-       {_week_mid_sql('s.visit_date')} AS week_visit_mid, s.received
+       {week_mid_sql('s.visit_date')} AS week_visit_mid, s.received
 FROM subs s LEFT JOIN facilities f ON s.site = f.facility_code
 LEFT JOIN unit_codes u ON s.unit = u.unit_code"""
 
 VISIT_WEEK_MIDPOINT_SQL = f"""
 SELECT DISTINCT _index, CAST(Date_and_time_of_visit AS DATE) AS visit_date,
-       {_week_mid_sql('CAST(Date_and_time_of_visit AS DATE)')} AS week_visit_mid
+       {week_mid_sql('CAST(Date_and_time_of_visit AS DATE)')} AS week_visit_mid
 FROM checklists"""
 
 FORM_TIMES_FROM_SERIAL_SQL = """
