@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from formsift.functions.parsing import parse_received
 from formsift.operators.tables import union_all_by_name
-from formsift.plans.checklist import decode_site_unit
+from formsift.plans.checklist import SUBMISSIONS_SQL, decode_site_unit, received_sql
 from formsift.sources.schemas import CHILD_TABLES, FORM_TABLES
 from formsift.sources.tables import Tables
 
@@ -144,3 +144,58 @@ def export_file_manifest(spark: SparkSession, root: str) -> DataFrame:
     return out.select("export_file", "rows", "new_submissions",
                       (F.col("rows") - F.col("new_submissions")).alias("repeated_rows"),
                       "first_received", "last_received")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LAND_CHECKLISTS_SQL = f"""WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY _index ORDER BY export_file) AS rn,
+         count(*) OVER (PARTITION BY _index) AS copies,
+         min(export_file) OVER (PARTITION BY _index) AS first_export FROM checklists)
+SELECT _index, _uuid, _id, Hospital_Name, Unit_Name,
+       CAST(Date_and_time_of_visit AS DATE) AS visit_date,
+       {received_sql('_submission_time')} AS received, first_export, copies
+FROM r WHERE rn = 1"""
+
+LAND_CHILD_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, _index, min(_parent_index) AS _parent_index, "
+    f"min(export_file) AS first_export, count(*) AS copies FROM {name} GROUP BY _index"
+    for name in CHILD_TABLES)
+
+QUARANTINE_BAD_SUBMISSIONS_SQL = f"""WITH {SUBMISSIONS_SQL}
+SELECT _index, export_file, reason FROM (
+  SELECT _index, export_file, CASE WHEN site IS NULL THEN 'site' WHEN unit IS NULL THEN 'unit'
+    WHEN Date_and_time_of_visit IS NULL THEN 'visit_time' WHEN received IS NULL THEN 'received'
+    WHEN visit_date > CAST(received AS DATE) THEN 'visit_after_received' END AS reason
+  FROM subs) WHERE reason IS NOT NULL"""
+
+CHILD_ORPHANS_SQL = " UNION ALL ".join(f"""
+SELECT DISTINCT '{name}' AS table_name, c._index, c._parent_index,
+       CASE WHEN c._parent_index IN (SELECT _index FROM checklists) THEN 'uuid_mismatch'
+            ELSE 'no_parent' END AS reason
+FROM {name} c WHERE NOT EXISTS (SELECT 1 FROM checklists p
+  WHERE p._index = c._parent_index AND p._uuid = c._submission__uuid)""" for name in CHILD_TABLES)
+
+REPEATED_EXPORT_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, _index, count(*) AS copies, "
+    f"count(DISTINCT export_file) AS files, count(*) - count(DISTINCT export_file) "
+    f"AS same_file_copies FROM {name} GROUP BY _index HAVING count(*) >= 2"
+    for name in FORM_TABLES)
+
+EXPORT_FILE_MANIFEST_SQL = f"""WITH r AS (SELECT _index, export_file,
+  {received_sql('_submission_time')} AS received FROM checklists),
+f AS (SELECT export_file, count(*) AS new_submissions FROM (
+  SELECT _index, min(export_file) AS export_file FROM r GROUP BY _index) GROUP BY export_file)
+SELECT export_file, count(*) AS rows, CAST(coalesce(max(f.new_submissions), 0) AS BIGINT)
+       AS new_submissions, count(*) - CAST(coalesce(max(f.new_submissions), 0) AS BIGINT)
+       AS repeated_rows, min(received) AS first_received, max(received) AS last_received
+FROM r LEFT JOIN f USING (export_file) GROUP BY export_file"""
+
+REFERENCE_SQL = {
+    "land_checklists": LAND_CHECKLISTS_SQL,
+    "land_child_tables": LAND_CHILD_TABLES_SQL,
+    "quarantine_bad_submissions": QUARANTINE_BAD_SUBMISSIONS_SQL,
+    "child_orphans": CHILD_ORPHANS_SQL,
+    "repeated_export_rows": REPEATED_EXPORT_ROWS_SQL,
+    "export_file_manifest": EXPORT_FILE_MANIFEST_SQL,
+}
