@@ -5,8 +5,14 @@ then export file), and "keep the first per key" over a union equals keeping the
 of the per-part winners.  So the stored cleaned table plus the rows of new files, cleaned
 again, is exactly the clean of all files seen so far, however the files are batched.
 
+A re-export of a submission may differ from its first export; the submission is its
+copy in the smallest-named file.  Files are applied in ascending name order, so the first
+copy seen is that copy: every run records the row ids it saw, and later copies of a seen
+id are dropped before the merge (a copy of a losing submission must not win later).
+
 Storage layout under a state folder:
   tables/<version>/  one cleaned table per committed run (never modified afterwards)
+  seen/              append-only (_index, version): ids first seen by each run
   _applied/          append-only log: (export_file, version, committed_ms)
 A run writes its table first and appends its log rows last.  A run stopped before the
 append leaves an unreferenced folder and the previous version current, so restarting
@@ -62,6 +68,12 @@ class IncrementalParentClean:
             return None
         return self.spark.read.parquet(f"{self.state_root}/tables/{version}")
 
+    def seen_ids(self) -> DataFrame:
+        """Row ids seen by committed runs (rows of uncommitted runs are ignored)."""
+        seen = self.spark.read.parquet(f"{self.state_root}/seen")
+        versions = self.log().select("version").distinct()
+        return seen.join(versions, "version", "left_semi").select("_index").distinct()
+
     def pending_files(self, checklists: DataFrame) -> DataFrame:
         files = checklists.select("export_file").distinct()
         return files.join(self.log().select("export_file"), "export_file", "left_anti")
@@ -76,10 +88,14 @@ class IncrementalParentClean:
             return []
         new_rows = checklists.where(F.col("export_file").isin(batch))
         current = self.current()
+        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        if current is not None:
+            new_rows = new_rows.join(self.seen_ids(), "_index", "left_anti")
+        (new_rows.select("_index").distinct().withColumn("version", F.lit(version))
+         .write.mode("append").parquet(f"{self.state_root}/seen"))
         rows = new_rows if current is None else current.unionByName(
             new_rows.select(*current.columns))
         merged = clean_parents(rows, self.facilities, self.unit_codes)
-        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(f"{self.state_root}/tables/{version}")
         now = int(time.time() * 1000)
         commit = self.spark.createDataFrame([(f, version, now) for f in batch], _LOG_SCHEMA)

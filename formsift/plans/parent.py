@@ -61,11 +61,12 @@ def latest_parents(checklists: DataFrame, facilities: DataFrame,
     """Winner of each visit key (latest received, NULL last, lowest ``_index``), keeping
     the helper columns ``site``, ``unit``, ``visit_date`` and ``received``.
 
-    Copies of one ``_index`` tie on everything but the file, so the copy from the
-    smallest export file wins; de-duplication and winner selection share one shuffle.
+    Copies of one ``_index`` first collapse to the copy of the smallest export file (a
+    re-export may differ from the first one, even in its key), then each key keeps its
+    winner.  Both steps are ``row_number() = 1`` with a partial limit before the shuffle.
     """
-    keyed = keyed_parents(checklists, facilities, unit_codes)
-    return keep_latest(keyed, PARENT_KEY, "received", "_index", "export_file")
+    return keep_latest(parent_submissions(checklists, facilities, unit_codes), PARENT_KEY,
+                       "received", "_index")
 
 
 def clean_parents(checklists: DataFrame, facilities: DataFrame,
@@ -283,9 +284,8 @@ SELECT c._index, c.export_file, f.facility_code AS site, f.facility_name,
 FROM checklists c LEFT JOIN facilities f ON c.Hospital_Name = f.facility_code
 LEFT JOIN unit_codes u ON c.Unit_Name = u.unit_code"""
 
-SUBMISSION_TIME_PARSE_SQL = f"""
-SELECT DISTINCT _index, _submission_time, {received_sql('_submission_time')} AS received
-FROM checklists"""
+SUBMISSION_TIME_PARSE_SQL = f"""WITH {SUBMISSIONS_SQL}
+SELECT _index, _submission_time, received FROM subs"""
 
 
 def week_mid_sql(day: str) -> str:
@@ -300,23 +300,21 @@ SELECT s._index, s._uuid, s.site, f.facility_name, s.unit, u.unit_name, s.visit_
 FROM subs s LEFT JOIN facilities f ON s.site = f.facility_code
 LEFT JOIN unit_codes u ON s.unit = u.unit_code"""
 
-VISIT_WEEK_MIDPOINT_SQL = f"""
-SELECT DISTINCT _index, CAST(Date_and_time_of_visit AS DATE) AS visit_date,
-       {week_mid_sql('CAST(Date_and_time_of_visit AS DATE)')} AS week_visit_mid
-FROM checklists"""
+VISIT_WEEK_MIDPOINT_SQL = f"""WITH {SUBMISSIONS_SQL}
+SELECT _index, visit_date, {week_mid_sql('visit_date')} AS week_visit_mid FROM subs"""
 
-FORM_TIMES_FROM_SERIAL_SQL = """
-WITH s AS (SELECT DISTINCT _index, CAST(round((start - 25569) * 86400000) AS BIGINT) AS s_ms,
-                  CAST(round(("end" - 25569) * 86400000) AS BIGINT) AS e_ms FROM checklists),
+FORM_TIMES_FROM_SERIAL_SQL = f"""WITH {SUBMISSIONS_SQL},
+s AS (SELECT _index, CAST(round((start - 25569) * 86400000) AS BIGINT) AS s_ms,
+             CAST(round(("end" - 25569) * 86400000) AS BIGINT) AS e_ms FROM subs),
 t AS (SELECT _index, CAST(make_timestamp(s_ms * 1000) AS TIMESTAMP) AS start_time,
              CAST(make_timestamp(e_ms * 1000) AS TIMESTAMP) AS end_time,
              (e_ms - s_ms) / 60000.0 AS form_minutes FROM s)
 SELECT _index, start_time, end_time, strftime(start_time, '%Y-%m-%d %H:%M:%S') AS start_text,
        strftime(end_time, '%Y-%m-%d %H:%M:%S') AS end_text, form_minutes FROM t"""
 
-STAFF_COUNT_PARSE_SQL = f"""
-SELECT DISTINCT _index, staff_on_duty, {whole_number_sql('staff_on_duty')} AS staff,
-       {whole_number_sql('staff_on_duty')} IS NOT NULL AS parsed FROM checklists"""
+STAFF_COUNT_PARSE_SQL = f"""WITH {SUBMISSIONS_SQL}
+SELECT _index, staff_on_duty, {whole_number_sql('staff_on_duty')} AS staff,
+       {whole_number_sql('staff_on_duty')} IS NOT NULL AS parsed FROM subs"""
 
 DUPLICATE_SUBMISSION_ROWS_SQL = f"""WITH {KEYED_PARENTS_SQL},
 sizes AS (SELECT site, unit, visit_date, count(*) AS group_size FROM keyed GROUP BY ALL)
@@ -335,9 +333,8 @@ SELECT site, unit, visit_date, column_name, CAST(position AS BIGINT) AS position
        AS distinct_values
 FROM cells GROUP BY site, unit, visit_date, column_name, position"""
 
-ANSWERS_LONG_SQL = " UNION ALL ".join(
-    f"SELECT DISTINCT _index, '{c}' AS question, {c} AS answer FROM checklists"
-    for c in PARENT_ANSWERS)
+ANSWERS_LONG_SQL = f"WITH {SUBMISSIONS_SQL} " + " UNION ALL ".join(
+    f"SELECT _index, '{c}' AS question, {c} AS answer FROM subs" for c in PARENT_ANSWERS)
 
 RANKED_PARENT_AUDIT_SQL = f"""WITH r AS ({PARENT_DUPLICATE_AUDIT_SQL})
 SELECT site, unit, visit_date, row_number() OVER (
