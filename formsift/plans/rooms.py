@@ -121,13 +121,20 @@ class RoomCleaning:
     """The room stage of the cleaning over cleaned parents and cascaded children."""
 
     def __init__(self, checklists: DataFrame, facilities: DataFrame, unit_codes: DataFrame,
-                 hand_hygiene_rooms: DataFrame, kmc_rooms: DataFrame):
+                 hand_hygiene_rooms: DataFrame, kmc_rooms: DataFrame,
+                 parents: DataFrame | None = None,
+                 children: dict[str, DataFrame] | None = None):
+        """``parents`` and ``children`` may pass an already materialised cleaned parent
+        table and cascaded room tables, so that a job writing several outputs computes
+        the parent stage once."""
         self.facilities, self.unit_codes = facilities, unit_codes
-        latest = latest_parents(checklists, facilities, unit_codes)
-        self.parents = latest.select(*checklists.columns)
-        self.children = cascade_children(checklists, latest,
-                                         {"hand_hygiene_rooms": hand_hygiene_rooms,
-                                          "kmc_rooms": kmc_rooms})
+        if parents is None or children is None:
+            latest = latest_parents(checklists, facilities, unit_codes)
+            parents = latest.select(*checklists.columns)
+            children = cascade_children(checklists, latest,
+                                        {"hand_hygiene_rooms": hand_hygiene_rooms,
+                                         "kmc_rooms": kmc_rooms})
+        self.parents, self.children = parents, children
         lookup = parent_lookup_frame(self.parents, facilities, unit_codes, unique=True)
         self.stacked = stack_rooms(lookup, self.children, distinct=False)
 
