@@ -91,6 +91,23 @@ def superseded_parents(checklists: DataFrame, facilities: DataFrame,
                        "received", "winner_received")
 
 
+def write_parent_clean(checklists: DataFrame, facilities: DataFrame, unit_codes: DataFrame,
+                       out_root: str) -> dict[str, str]:
+    """Write the cleaned parent table and the superseded ``_index`` list for the cascade.
+
+    The winners are written first; the superseded list is derived from the written table,
+    so the ranking runs once.
+    """
+    spark = checklists.sparkSession
+    paths = {"checklists": f"{out_root}/checklists", "superseded": f"{out_root}/superseded"}
+    clean_parents(checklists, facilities, unit_codes).write.mode("errorifexists").parquet(
+        paths["checklists"])
+    kept = spark.read.parquet(paths["checklists"]).select("_index")
+    lost = checklists.select("_index").distinct().join(kept, "_index", "left_anti")
+    lost.write.mode("errorifexists").parquet(paths["superseded"])
+    return paths
+
+
 def rank_parent_audit(audit: DataFrame) -> DataFrame:
     """Report order of the parent audit as ``report_rank`` (and ``group_id``)."""
     order = [F.col("col_discrep_count").desc_nulls_last(),

@@ -140,3 +140,14 @@ def test_write_reports_and_bundle(spark, golden, scratch):
                          "report_room_summary", "report_room_discrepancies"}
     assert back["checklists"].count() == 5
     assert "col_discrep" not in back["report_parent_summary"].columns
+
+
+def test_write_parent_and_review_clean(spark, golden, scratch):
+    from formsift.plans.parent import write_parent_clean
+    from formsift.sources.tables import Tables
+    t = Tables(spark, golden)
+    paths = write_parent_clean(t.checklists, t.facilities, t.unit_codes, scratch)
+    kept = sorted(r["_index"] for r in spark.read.parquet(paths["checklists"]).collect())
+    lost = sorted(r["_index"] for r in spark.read.parquet(paths["superseded"]).collect())
+    assert kept == [2, 3, 5, 7, 9] and lost == [1, 4, 6, 8]
+    assert spark.read.parquet(paths["checklists"]).columns == t.checklists.columns
