@@ -16,6 +16,7 @@ from formsift.plans.checklist import (HAND_HYGIENE_ANSWERS, KMC_ANSWERS, KMC_UNI
                                       SUBMISSIONS_SQL, WINNERS_SQL, add_names, audit_sql,
                                       decode_site_unit, null_safe_on)
 from formsift.plans.parent import clean_parents, latest_parents
+from formsift.session import new_work_dir
 from formsift.sources.tables import Tables
 
 STACKED_COLUMNS = ("table_name", "_index", "_parent_index", "_submission__uuid", "unit",
@@ -209,10 +210,27 @@ def child_rows(tables: dict[str, DataFrame], parent_col: str = "_parent_index")
         for name, df in tables.items()])
 
 
+def materialize_parent_stage(cleaning: RoomCleaning, work_dir: str) -> RoomCleaning:
+    """Write the cleaned parents and cascaded room tables once and continue from the files.
+
+    The room stage uses the cascade three times (stacking, matching, deleting); starting
+    from written tables keeps the parent ranking from being planned and run again for
+    each use, and cuts the lineage.
+    """
+    spark = cleaning.parents.sparkSession
+    stage = {"checklists": cleaning.parents, **cleaning.children}
+    for name, df in stage.items():
+        df.write.mode("errorifexists").parquet(f"{work_dir}/{name}")
+    back = {name: spark.read.parquet(f"{work_dir}/{name}") for name in stage}
+    return RoomCleaning(None, cleaning.facilities, cleaning.unit_codes, None, None,
+                        parents=back.pop("checklists"), children=back)
+
+
 def room_cleaning(spark: SparkSession, root: str) -> RoomCleaning:
     t = Tables(spark, root)
-    return RoomCleaning(t.checklists, t.facilities, t.unit_codes, t.hand_hygiene_rooms,
-                        t.kmc_rooms)
+    cleaning = RoomCleaning(t.checklists, t.facilities, t.unit_codes, t.hand_hygiene_rooms,
+                            t.kmc_rooms)
+    return materialize_parent_stage(cleaning, new_work_dir(spark, "stage"))
 
 
 # ---------------------------------------------------------------- (spark, root) queries
