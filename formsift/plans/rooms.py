@@ -123,20 +123,27 @@ class RoomCleaning:
 
     def __init__(self, checklists: DataFrame, facilities: DataFrame, unit_codes: DataFrame,
                  hand_hygiene_rooms: DataFrame, kmc_rooms: DataFrame,
-                 parents: DataFrame | None = None,
-                 children: dict[str, DataFrame] | None = None):
-        """``parents`` and ``children`` may pass an already materialised cleaned parent
-        table and cascaded room tables, so that a job writing several outputs computes
-        the parent stage once."""
+                 latest: DataFrame | None = None):
+        """``latest`` may pass the already materialised winners of the parent ranking
+        (with their helper columns), so that a job using the cascade several times ranks
+        the parents once."""
         self.facilities, self.unit_codes = facilities, unit_codes
-        if parents is None or children is None:
+        self.checklists = checklists
+        if latest is None:
             latest = latest_parents(checklists, facilities, unit_codes)
-            parents = latest.select(*checklists.columns)
-            children = cascade_children(checklists, latest,
-                                        {"hand_hygiene_rooms": hand_hygiene_rooms,
-                                         "kmc_rooms": kmc_rooms})
-        self.parents, self.children = parents, children
-        lookup = parent_lookup_frame(self.parents, facilities, unit_codes, unique=True)
+        self.latest = latest
+        self.parents = latest.select(*checklists.columns)
+        self.children = cascade_children(checklists, latest,
+                                         {"hand_hygiene_rooms": hand_hygiene_rooms,
+                                          "kmc_rooms": kmc_rooms})
+        self.room_inputs = (hand_hygiene_rooms, kmc_rooms)
+        self.set_children(self.children)
+
+    def set_children(self, children: dict[str, DataFrame]) -> None:
+        """Use ``children`` (cascaded room tables) for the room stage."""
+        self.children = children
+        lookup = parent_lookup_frame(self.parents, self.facilities, self.unit_codes,
+                                     unique=True)
         self.stacked = stack_rooms(lookup, self.children, distinct=False)
 
     def audit(self) -> DataFrame:
@@ -211,19 +218,23 @@ def child_rows(tables: dict[str, DataFrame], parent_col: str = "_parent_index")
 
 
 def materialize_parent_stage(cleaning: RoomCleaning, work_dir: str) -> RoomCleaning:
-    """Write the cleaned parents and cascaded room tables once and continue from the files.
+    """Write the parent winners once and continue the room stage from the file.
 
-    The room stage uses the cascade three times (stacking, matching, deleting); starting
-    from written tables keeps the parent ranking from being planned and run again for
-    each use, and cuts the lineage.
+    The room stage uses the cleaned parents and the cascade several times (stacking,
+    matching, deleting, the bundle); starting from the written winners keeps the parent
+    ranking from running again for each use, and cuts the lineage.
     """
-    spark = cleaning.parents.sparkSession
-    stage = {"checklists": cleaning.parents, **cleaning.children}
-    for name, df in stage.items():
+    spark = cleaning.latest.sparkSession
+    cleaning.latest.write.mode("errorifexists").parquet(f"{work_dir}/latest")
+    latest = spark.read.parquet(f"{work_dir}/latest")
+    hh, kmc = cleaning.room_inputs
+    staged = RoomCleaning(cleaning.checklists, cleaning.facilities, cleaning.unit_codes, hh,
+                          kmc, latest=latest)
+    for name, df in staged.children.items():
         df.write.mode("errorifexists").parquet(f"{work_dir}/{name}")
-    back = {name: spark.read.parquet(f"{work_dir}/{name}") for name in stage}
-    return RoomCleaning(None, cleaning.facilities, cleaning.unit_codes, None, None,
-                        parents=back.pop("checklists"), children=back)
+    staged.set_children({name: spark.read.parquet(f"{work_dir}/{name}")
+                         for name in staged.children})
+    return staged
 
 
 def room_cleaning(spark: SparkSession, root: str) -> RoomCleaning:
