@@ -20,7 +20,7 @@ from formsift.plans.checklist import (KEYED_PARENTS_SQL, PARENT_ANSWERS, PARENT_
                                       PARENT_COMPARE, PARENT_KEY, SUBMISSIONS_SQL,
                                       WEEK_MIDPOINT_YEARS, WINNERS_SQL, add_names, audit_sql,
                                       decode_site_unit, keyed_parents, null_safe_on,
-                                      received_sql, whole_number_sql)
+                                      whole_number_sql)
 from formsift.sources.schemas import CHECKLISTS
 from formsift.sources.tables import Tables
 

@@ -15,7 +15,7 @@ from formsift.plans.checklist import (HAND_HYGIENE_ANSWERS, KMC_ANSWERS, KMC_UNI
                                       ROOM_AUDIT, ROOM_COMPARE, ROOM_KEY, ROOM_TABLES,
                                       SUBMISSIONS_SQL, WINNERS_SQL, add_names, audit_sql,
                                       decode_site_unit, null_safe_on)
-from formsift.plans.parent import clean_parents, latest_parents
+from formsift.plans.parent import latest_parents
 from formsift.session import new_work_dir
 from formsift.sources.tables import Tables
 
