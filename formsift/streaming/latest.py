@@ -120,6 +120,13 @@ class LatestSubmissionStream:
     def cleaned(self) -> DataFrame:
         return self.winners().select(*CHECKLISTS.names)
 
+    def store(self, root: str) -> str:
+        """Publish the maintained cleaned table and the superseded ids under ``root`` as a
+        new bundle version (replacing the previous stored table for readers)."""
+        from formsift.plans.pipeline import publish
+        return publish(self.spark, {"checklists": self.cleaned(),
+                                    "superseded": self.superseded()}, root)
+
     def superseded(self) -> DataFrame:
         """``_index`` values emitted as superseded (for the child cascade)."""
         lost = self.changes.committed().where(F.col("kind") == "superseded")

@@ -151,3 +151,34 @@ def test_write_parent_and_review_clean(spark, golden, scratch):
     lost = sorted(r["_index"] for r in spark.read.parquet(paths["superseded"]).collect())
     assert kept == [2, 3, 5, 7, 9] and lost == [1, 4, 6, 8]
     assert spark.read.parquet(paths["checklists"]).columns == t.checklists.columns
+
+
+def test_write_landing_splits_quarantine(spark, golden, scratch):
+    from formsift.sources.landing import write_landing
+    paths = write_landing(spark, golden, scratch)
+    valid = spark.read.parquet(paths["checklists"])
+    bad = spark.read.parquet(paths["checklists_quarantine"])
+    assert sorted(r["_index"] for r in bad.collect()) == [8, 9]
+    assert {r["reason"] for r in bad.collect()} == {"site"}
+    assert valid.count() == 7 and "copies" in valid.columns
+    assert spark.read.parquet(paths["hand_hygiene_rooms"]).count() == 10
+
+
+def test_review_clean_writes_kept_and_dropped(spark, tmp_path_factory, scratch):
+    from formsift.plans.reviews import write_review_clean
+    from formsift.sources.tables import Tables
+    tables = golden_tables()
+    # Invented reviews: one merges 1 and 2, one names a single id, one lists junk.
+    tables["review_lists"] = [
+        {"review_id": 1, "reviewer": "obs_b", "indexes": "1; 2", "submissions": 2,
+         "review_note": None, "reviewed_at": dt.datetime(2025, 3, 1)},
+        {"review_id": 2, "reviewer": "obs_b", "indexes": "5", "submissions": 1,
+         "review_note": None, "reviewed_at": dt.datetime(2025, 3, 1)},
+        {"review_id": 3, "reviewer": "obs_c", "indexes": "#3 , 4 (dup), x", "submissions": 3,
+         "review_note": None, "reviewed_at": dt.datetime(2025, 3, 1)}]
+    root = write_tables(spark, str(tmp_path_factory.mktemp("reviews")), tables)
+    t = Tables(spark, root)
+    paths = write_review_clean(t.review_lists, t.checklists, scratch)
+    kept = sorted(r["_index"] for r in spark.read.parquet(paths["checklists"]).collect())
+    dropped = sorted(r["_index"] for r in spark.read.parquet(paths["dropped"]).collect())
+    assert kept == [2, 3, 5, 6, 7, 8, 9] and dropped == [1, 4]
