@@ -329,6 +329,26 @@ def ranked_room_audit(spark: SparkSession, root: str) -> DataFrame:
     return global_rank(audit, order, "report_rank").select(*ROOM_KEY, "report_rank")
 
 
+def room_clean_mode_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per room table: rows after the cascade and rows each room-cleaning rule deletes,
+    to review how far the two rules lead apart."""
+    cleaning = room_cleaning(spark, root)
+    before = child_rows(cleaning.children).withColumn("__row", F.lit(1))
+    coded = child_rows(cleaning.cleaned("as_coded")).select(
+        "table_name", "_index", F.lit(1).alias("__coded"))
+    documented = child_rows(cleaning.cleaned("as_documented")).select(
+        "table_name", "_index", F.lit(1).alias("__documented"))
+    rows = (before.join(coded, ["table_name", "_index"], "left")
+            .join(documented, ["table_name", "_index"], "left"))
+    gone_coded = F.col("__coded").isNull()
+    gone_documented = F.col("__documented").isNull()
+    return rows.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("cascaded_rows"),
+        F.count(F.when(gone_coded, 1)).alias("deleted_as_coded"),
+        F.count(F.when(gone_documented, 1)).alias("deleted_as_documented"),
+        F.count(F.when(gone_coded & gone_documented, 1)).alias("deleted_by_both"))
+
+
 def contradictory_room_rows(spark: SparkSession, root: str) -> DataFrame:
     """Room rows contradicting their parent's unit or form variant, or naming two rooms."""
     t = Tables(spark, root)
@@ -498,7 +518,17 @@ SELECT table_name, _parent_index, unit, room, count(*) AS copies,
        list(_index ORDER BY _index) AS child_indexes
 FROM norm WHERE room IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""
 
+ROOM_CLEAN_MODE_DIFF_SQL = f"""WITH {ROOM_CLEAN_SQL}
+SELECT s.table_name, count(*) AS cascaded_rows,
+       count(*) FILTER (WHERE c._index IS NULL) AS deleted_as_coded,
+       count(*) FILTER (WHERE d._index IS NULL) AS deleted_as_documented,
+       count(*) FILTER (WHERE c._index IS NULL AND d._index IS NULL) AS deleted_by_both
+FROM surv s LEFT JOIN coded c ON s.table_name = c.table_name AND s._index = c._index
+LEFT JOIN documented d ON s.table_name = d.table_name AND s._index = d._index
+GROUP BY s.table_name"""
+
 REFERENCE_SQL = {
+    "room_clean_mode_diff": ROOM_CLEAN_MODE_DIFF_SQL,
     "room_duplicate_audit": ROOM_DUPLICATE_AUDIT_SQL,
     "room_duplicate_summary": ROOM_DUPLICATE_SUMMARY_SQL,
     "cascade_child_deletes": CASCADE_CHILD_DELETES_SQL,
