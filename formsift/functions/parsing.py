@@ -106,6 +106,16 @@ def format_datetime(ts: Column | str) -> Column:
     return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
 
 
+MICROS_PER = {"second": 1_000_000.0, "minute": 60_000_000.0, "hour": 3_600_000_000.0,
+              "day": 86_400_000_000.0}
+
+
+def time_between(earlier: Column | str, later: Column | str, unit: str = "second") -> Column:
+    """Time from ``earlier`` to ``later`` in ``unit`` as a double: exact microseconds
+    divided once by the unit's length."""
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / MICROS_PER[unit]
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Exact seconds from ``earlier`` to ``later`` as a double (microsecond precision)."""
-    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / 1_000_000.0
+    return time_between(earlier, later, "second")

@@ -158,13 +158,13 @@ def test_approximate_reports_are_within_bounds(spark, root):
 
 
 def test_delay_quantiles_have_ranks_close_to_exact(spark, root):
-    from formsift.functions.parsing import seconds_between
+    from formsift.functions.parsing import time_between
     t = Tables(spark, root)
     subs = parent.parent_submissions(t.checklists, t.facilities, t.unit_codes).where(
         F.col("Date_and_time_of_visit").isNotNull() & F.col("received").isNotNull())
     delays = {}
-    for r in subs.select("unit", (seconds_between("Date_and_time_of_visit", "received")
-                                  / 3600.0).alias("d")).collect():
+    for r in subs.select("unit", time_between("Date_and_time_of_visit", "received", "hour")
+                         .alias("d")).collect():
         delays.setdefault(r["unit"], []).append(r["d"])
     for r in reports.approx_delay_quantiles(spark, root).collect():
         values = sorted(delays[r["unit"]])
