@@ -119,3 +119,9 @@ def split_list_rows(df: DataFrame, column: str, pattern: str = r"[,;]\s*",
                          .alias("__pos", token))
     return (exploded.withColumn(position, (F.col("__pos") + 1).cast("long"))
                     .drop("__pos"))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and statistics; no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from formsift.operators.audit import duplicate_audit, duplicate_summary
 from formsift.operators.ranking import global_rank
 from formsift.operators.resolve import cascade_delete
-from formsift.operators.tables import (distinct_copies, first_per_group, null_safe_join,
+from formsift.operators.tables import (distinct_copies, estimated_bytes, first_per_group,
+                                       null_safe_join,
                                        union_all_by_name)
 from formsift.plans.checklist import (HAND_HYGIENE_ANSWERS, KMC_ANSWERS, KMC_UNIT,
                                       ROOM_AUDIT, ROOM_COMPARE, ROOM_KEY, ROOM_TABLES,
@@ -237,11 +238,25 @@ def materialize_parent_stage(cleaning: RoomCleaning, work_dir: str) -> RoomClean
     return staged
 
 
+# Parent tables estimated above this size get their winners and cascade written once;
+# below it, re-running the small ranking costs less than the extra write jobs.
+MATERIALIZE_ABOVE_BYTES = 256 * 1024 * 1024
+
+
+def staged(cleaning: RoomCleaning, spark: SparkSession,
+           threshold: int = MATERIALIZE_ABOVE_BYTES) -> RoomCleaning:
+    """Materialise the parent stage when the parent table is large (by Catalyst's size
+    estimate, which needs no job)."""
+    if estimated_bytes(cleaning.checklists) <= threshold:
+        return cleaning
+    return materialize_parent_stage(cleaning, new_work_dir(spark, "stage"))
+
+
 def room_cleaning(spark: SparkSession, root: str) -> RoomCleaning:
     t = Tables(spark, root)
     cleaning = RoomCleaning(t.checklists, t.facilities, t.unit_codes, t.hand_hygiene_rooms,
                             t.kmc_rooms)
-    return materialize_parent_stage(cleaning, new_work_dir(spark, "stage"))
+    return staged(cleaning, spark)
 
 
 # ---------------------------------------------------------------- (spark, root) queries

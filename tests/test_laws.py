@@ -182,3 +182,17 @@ def test_plans_stay_on_the_jvm(spark, root):
     assert "Expand" not in plan and "Python" not in plan
     latest = parent.parent_latest_clean(spark, root)
     assert "WindowGroupLimit" in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_materialised_parent_stage_gives_the_same_cleaning(spark, root):
+    t = Tables(spark, root)
+    direct = rooms.RoomCleaning(t.checklists, t.facilities, t.unit_codes,
+                                t.hand_hygiene_rooms, t.kmc_rooms)
+    written = rooms.staged(direct, spark, threshold=0)
+    assert written is not direct
+    for mode in ("as_coded", "as_documented"):
+        a = rooms.child_rows(direct.cleaned(mode)).collect()
+        b = rooms.child_rows(written.cleaned(mode)).collect()
+        assert sorted(map(repr, a)) == sorted(map(repr, b))
+    assert sorted(map(repr, direct.audit().collect())) == sorted(
+        map(repr, written.audit().collect()))
