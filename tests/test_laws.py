@@ -196,3 +196,9 @@ def test_materialised_parent_stage_gives_the_same_cleaning(spark, root):
         assert sorted(map(repr, a)) == sorted(map(repr, b))
     assert sorted(map(repr, direct.audit().collect())) == sorted(
         map(repr, written.audit().collect()))
+
+
+def test_room_audit_plan_stays_on_the_jvm(spark, root):
+    plan = rooms.room_duplicate_audit(spark, root)._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert "Expand" not in text and "Python" not in text
