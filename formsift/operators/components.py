@@ -1,45 +1,64 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts with the smallest id among
-itself and its neighbours; each round takes the smallest label across every edge and
-then replaces each label by its own label's label.  Labels are always ids of nodes in
-the same component and only decrease, so the fixed point gives every node the smallest
-id of its component.  Each round is a few joins; rounds are checkpointed to keep the
-lineage short, and the loop stops when a round changes no label.
+Alternating star contractions: a large step links every larger neighbour of a node to the
+smallest id the node knows, a small step links the node and its smaller neighbours to that
+id.  Both keep the components and only ever shorten paths, so every component turns into a
+star around its smallest id after a number of rounds that grows with the logarithm of the
+component size, whatever the order of ids along a chain.  Each round is two aggregations
+and two joins; rounds are checkpointed to keep the lineage short.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Edges are ``(hi, lo)``; every neighbour above a node moves to the node's minimum."""
+    both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select(
+        F.col("u").alias("lo"), F.least("u", "m").alias("m"))
+    return edges.join(least, "lo").select("hi", F.col("m").alias("lo")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node and its lower neighbours move to the smallest of them."""
+    least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    lower = edges.join(least, "hi").where(F.col("lo") > F.col("m")).select(
+        F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return lower.unionByName(least.select("hi", F.col("m").alias("lo"))).distinct()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+                         on_round: Callable[[int], None] | None = None) -> DataFrame:
     """``(node, component)`` for every node of ``edges``; component = smallest node id.
 
-    Self-edges are allowed and make isolated nodes appear in the result.
+    Self-edges are allowed and make isolated nodes appear in the result.  Edges with a
+    null end are ignored.  ``on_round`` is called with the number of each finished round.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.groupBy("a").agg(F.min("b").alias("__nb")).select(
-        F.col("a").alias("node"), F.least("a", "__nb").alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        neighbour = labels.select(F.col("node").alias("b"), F.col("label").alias("__lb"))
-        offered = e.join(neighbour, "b").groupBy("a").agg(F.min("__lb").alias("__cand"))
-        spread = labels.join(offered, labels["node"] == offered["a"], "left").select(
-            "node", F.least("label", F.coalesce("__cand", "label")).alias("label"))
-        target = spread.select(F.col("node").alias("__t"), F.col("label").alias("__tl"))
-        jumped = spread.join(target, spread["label"] == target["__t"], "left").select(
-            "node", F.least("label", F.coalesce("__tl", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
-        old = labels.select("node", F.col("label").alias("__old"))
-        changed = jumped.join(old, "node").where(F.col("label") != F.col("__old")).limit(1)
-        labels = jumped
-        if changed.count() == 0:
+    ends = edges.select(F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo"),
+                        (F.col(src).isNotNull() & F.col(dst).isNotNull()).alias("whole"))
+    ends = ends.where("whole").select("hi", "lo").distinct().checkpoint(eager=True)
+    alone = ends.where(F.col("hi") == F.col("lo")).select("hi")
+    links = ends.where(F.col("hi") != F.col("lo"))
+
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+
+    before, rounds = state(links), 0
+    while before[0]:
+        links = _small_star(_large_star(links)).checkpoint(eager=True)
+        after, rounds = state(links), rounds + 1
+        if on_round:
+            on_round(rounds)
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    centres = links.select("lo").distinct().select(F.col("lo").alias("hi"), "lo")
+    lone = alone.select("hi", F.col("hi").alias("lo"))
+    return (links.unionByName(centres).unionByName(lone)
+                 .groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component")))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from formsift.operators.components import connected_components
@@ -52,6 +54,20 @@ def test_connected_components_match_union_find(spark):
     assert got == _union_find(edges)
 
 
+@pytest.mark.parametrize("order", ["falling", "shuffled"])
+def test_long_chains_converge_in_logarithmic_rounds(spark, order):
+    n = 2000
+    ids = list(range(n, 0, -1))
+    if order == "shuffled":
+        random.Random(3).shuffle(ids)
+    df = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    rounds = []
+    got = {r["node"]: r["component"]
+           for r in connected_components(df, on_round=rounds.append).collect()}
+    assert got == {i: 1 for i in ids}
+    assert len(rounds) <= 2 * math.log2(n)
+
+
 def test_heavy_hitters_find_every_large_share(spark):
     rng = random.Random(9)
     values = ["hot"] * 3000 + ["warm"] * 600 + [f"v{rng.randrange(2000)}" for _ in range(5400)]
