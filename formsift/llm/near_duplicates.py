@@ -8,10 +8,11 @@ sketches agree in a coordinate with a probability equal to the Jaccard similarit
 agreement is concentrated as if coordinates were independent.
 
 Equal sets are merged before the search, so a text copied a million times is one member.
-Members of a band bucket are compared with the bucket's first member, which is linear in its
-size.  Where that leaves a bucket with several components, every member outside the largest
-is compared with all members of other components: after that every candidate pair is either
-compared or already connected.  Links are confirmed on the full shingle sets.
+Members of a band bucket are compared with the bucket's first member, and those that stay apart
+with the best-linked document of the bucket's largest component: both are linear in its size.
+What is then still outside the largest component is held against all members of other
+components by its sketch, and compared where the sketches agree enough for a link.  Links are
+confirmed on the full shingle sets.
 
 Defined results: null, empty or blank texts have size 0 and link with nothing; rows that
 share a ``doc_id`` count as one document when links are followed; a null ``doc_id`` never
@@ -29,9 +30,10 @@ from formsift.llm.texts import (SHINGLE_WORDS, hash_shingles, mix, read_table, s
                                 text_bytes)
 from formsift.operators.components import connected_components
 
-BANDS = 20
-ROWS = 3
+BANDS = 32
+ROWS = 5
 SIMILARITY_PERCENT = 75
+SKETCH_SLACK = 3.5      # standard errors by which sketches may agree less than a link's texts
 
 _U = np.uint64
 _ROUND_BITS = 8  # the top bits of a value hold its round
@@ -59,7 +61,7 @@ def _sketch_batches(bands: int, rows: int):
             texts = batch.column("text")
             for start, end in slices(texts):
                 flat, made = hash_shingles(text_bytes(texts, start, end))
-                sizes, prints, keys, at = [], [], [], 0
+                sizes, prints, keys, coarse, at = [], [], [], [], 0
                 for n in made.tolist():
                     own = np.unique(flat[at:at + n])
                     at += n
@@ -67,6 +69,7 @@ def _sketch_batches(bands: int, rows: int):
                     if not n:
                         prints.append(None)
                         keys.append(None)
+                        coarse.append(None)
                         continue
                     mixed = mix(own)
                     prints.append(mixed.sum(dtype=np.uint64).tobytes()
@@ -76,10 +79,12 @@ def _sketch_batches(bands: int, rows: int):
                     for k in range(rows):
                         h = mix(h ^ s[:, k])
                     keys.append(h.view(np.int64))
+                    coarse.append(s.ravel().astype(np.uint16).view(np.int16))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[start:end], pa.array(sizes, pa.int64()),
-                     pa.array(prints, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_print", "bands"])
+                     pa.array(prints, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+                     pa.array(coarse, pa.list_(pa.int16()))],
+                    ["doc_id", "n_shingles", "set_print", "bands", "sketch"])
     return run
 
 
@@ -111,13 +116,26 @@ def _linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     pairs = stored(pairs.where(F.col("a") != F.col("b")).distinct(), "candidate-pairs")
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(
         pairs.select(F.col("b").alias("doc_id"))).distinct()
-    texts = docs.join(ids, "doc_id", "left_semi")
+    # The same kind of join at every size: ids of candidates grow with the corpus.
+    texts = docs.join(ids.hint("merge"), "doc_id", "left_semi")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left_text"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right_text"))
-    both = pairs.join(left, "a").join(right, "b")
+    both = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b")
     return stored(both.mapInArrow(_verify_batches(percent), "a long, b long"), "links")
 
 
+def _apart(crowded: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of buckets with several components: those outside the largest one, whose name
+    is ``top``, and all of them."""
+    placed = (crowded.where("size > 2").join(groups, F.col("id") == F.col("node"), "left")
+                     .select("bucket", "id", F.coalesce("component", "id").alias("part")))
+    parts = placed.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("top"),
+                                          F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    members = stored(placed.join(largest, "bucket").select("bucket", "id", "part", "top"), "open-buckets")
+    return members.where("part != top"), members
+
+
 def duplicate_groups(docs: DataFrame, bands: int = BANDS, rows: int = ROWS,
                      percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs(doc_id, text)``.
@@ -129,9 +147,9 @@ def duplicate_groups(docs: DataFrame, bands: int = BANDS, rows: int = ROWS,
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(docs.mapInArrow(
         _sketch_batches(bands, rows),
-        "doc_id long, n_shingles long, set_print binary, bands array<long>"), "sketches")
+        "doc_id long, n_shingles long, set_print binary, bands array<long>, sketch array<short>"), "sketches")
     sets = stored(sketches.where("set_print is not null").groupBy("set_print").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "distinct-sets")
+        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "distinct-sets")
     members = sets.where("first_id is not null").select(
         F.col("first_id").alias("id"), F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"),
@@ -147,20 +165,30 @@ def duplicate_groups(docs: DataFrame, bands: int = BANDS, rows: int = ROWS,
     links = links.unionByName(ties)
     groups = stored(connected_components(links, "a", "b"), "components")
 
-    # Buckets that still hold several components: compare what lies outside the largest.
-    placed = (crowded.where("size > 2").join(groups, F.col("id") == F.col("node"), "left")
-                     .select("bucket", "id", "first", F.coalesce("component", "id").alias("part")))
-    parts = placed.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
-    largest = parts.groupBy("bucket").agg(
-        F.max_by("part", F.struct("n", "part")).alias("top"),
-        F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_members = placed.join(largest, "bucket")
-    outside = open_members.where("part != top").select(
-        "bucket", F.col("id").alias("a"), F.col("part").alias("part_a"))
-    rest = open_members.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"), "first")
-    pairs = outside.join(rest, "bucket").where(
-        (F.col("part_a") != F.col("part_b")) & (F.col("a") != F.col("first"))
-        & (F.col("b") != F.col("first")))
+    # Members that stay apart meet the best-linked document of the bucket's largest component.
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    hubs = ends.join(groups, "node").groupBy("component").agg(
+        F.max_by("node", F.struct("count", "node")).alias("hub"))
+    outside, _ = _apart(crowded, groups)
+    pairs = outside.join(hubs, F.col("top") == F.col("component"), "left").select(
+        F.col("id").alias("a"), F.coalesce("hub", "top").alias("b"))
+    more = _linked(pairs, docs, percent)
+    links = stored(links.unionByName(more), "links")
+    groups = stored(connected_components(links, "a", "b"), "components")
+
+    # What is left is held against all other components of its buckets, by sketches first.
+    outside, rest = _apart(crowded, groups)
+    bins, share = bands * rows, percent / 100
+    enough = bins * share - SKETCH_SLACK * (bins * share * (1 - share)) ** 0.5
+    sketched = sets.select(F.col("first_id").alias("id"), "sketch")
+    one = outside.join(sketched, "id").select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a"),
+                                              F.col("sketch").alias("sketch_a"))
+    other = rest.join(sketched, "id").select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"),
+                                             F.col("sketch").alias("sketch_b"))
+    agree = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: (x == y).cast("int")),
+                        F.lit(0), lambda n, x: n + x)
+    pairs = one.join(other, (one["bucket"] == other["bucket"]) & (F.col("part_a") != F.col("part_b"))
+                     & (agree >= enough))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = _linked(pairs, docs, percent)
     if not more.isEmpty():
