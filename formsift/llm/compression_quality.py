@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsift.llm.labelled import fit_logistic, held_out, training_documents
+from formsift.llm.labelled import fit_logistic, held_out, label_votes, training_documents
 from formsift.llm.texts import read_table
 
 SAMPLE_DOCS = 4000      # labelled texts of each kind that the model is fitted on, at most
@@ -70,15 +70,14 @@ class QualityModel:
         return out
 
 
-def fit_quality(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> QualityModel:
-    """Fit on at most ``sample_docs`` texts of each label, chosen by a hash of their ids."""
-    excerpt = labelled.where("length(text) > 0").select(
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> QualityModel:
+    """Fit on at most ``sample_docs`` documents of each value of ``labels.quality``."""
+    votes = label_votes(labels, "quality")
+    rows = training_documents(docs, votes, sample_docs).select(
         "label", F.substring("text", 1, EXCERPT_CHARS).alias("text"),
-        F.xxhash64("doc_id", "text").alias("draw"))
-    texts: dict[int, list[bytes]] = {}
-    for kind in (0, 1):
-        rows = excerpt.where(F.col("label") == kind).orderBy("draw").limit(sample_docs).collect()
-        texts[kind] = [r["text"].encode() for r in rows]
+        F.xxhash64("doc_id", "text").alias("draw")).collect()
+    rows.sort(key=lambda r: r["draw"])
+    texts = {kind: [r["text"].encode() for r in rows if r["label"] == kind] for kind in (0, 1)}
     if min(map(len, texts.values())) < 8:
         return QualityModel(None, None)
     # Even texts build the dictionaries, odd ones calibrate.
@@ -88,7 +87,7 @@ def fit_quality(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> QualityM
     y = np.repeat([0.0, 1.0], [len(texts[kind][1::2]) for kind in (0, 1)])
     weights = fit_logistic(x, y, ridge=1e-6)
     # Both kinds were drawn up to the same number: restore the corpus's own odds.
-    total = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    total = {r["label"]: r["count"] for r in votes.groupBy("label").count().collect()}
     drawn = np.log(max(1, (y == 1).sum()) / max(1, (y == 0).sum()))
     weights[-1] += np.log(total[1] / total[0]) - drawn
     return QualityModel(dictionaries, weights)
@@ -119,7 +118,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """How good the text of each document is, judged from rated documents."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    model = fit_quality(training_documents(docs, read_table(spark, root, "labels"), "quality"))
+    model = fit_quality(docs, read_table(spark, root, "labels"))
     score = F.col("quality_score")
     return score_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), score.alias("score"),

@@ -15,12 +15,20 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % HOLD_OUT_FOLDS == 0, F.lit(True))
 
 
-def training_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``(doc_id, text, label)`` outside the held-out fold.  Repeated labels of a document
-    count by their majority (a tie counts as 1); null labels are left out."""
-    voted = labels.where(F.col(label).isNotNull() & ~held_out()).groupBy("doc_id").agg(
+def label_votes(labels: DataFrame, label: str) -> DataFrame:
+    """``(doc_id, label)`` outside the held-out fold.  Repeated labels of a document count by
+    their majority (a tie counts as 1); null labels are left out."""
+    return labels.where(F.col(label).isNotNull() & ~held_out()).groupBy("doc_id").agg(
         (F.avg(F.col(label).cast("double")) >= 0.5).cast("int").alias("label"))
-    return docs.select("doc_id", "text").join(voted, "doc_id").where("text is not null")
+
+
+def training_documents(docs: DataFrame, votes: DataFrame, sample_docs: int) -> DataFrame:
+    """``(doc_id, text, label)`` for at most ``sample_docs`` documents of each label, chosen by a
+    hash of their ids.  Only ids and labels are broadcast, and their number is bounded."""
+    drawn = [votes.where(F.col("label") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+             for kind in (0, 1)]
+    chosen = F.broadcast(drawn[0].unionByName(drawn[1]))
+    return docs.select("doc_id", "text").join(chosen, "doc_id").where("length(text) > 0")
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int = 30) -> np.ndarray:

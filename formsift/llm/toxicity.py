@@ -5,8 +5,8 @@ Besides a weight for each term, the machine learns a short vector for each; the
 two vectors is the weight of their pair, so an insult next to the mention of a group can
 count for more than both alone, and a term that is harmless in company can be told apart.
 
-Statistics of all labelled texts choose the buckets; the machine is then fitted on a bounded
-sample and applied to every text in full.
+A bounded sample of labelled texts chooses the buckets and fits the machine, which is then applied
+to every text in full.
 
 Defined results: null and empty texts get the score of a text without known terms; without
 labels of both kinds every text scores 0.5; other columns pass through untouched.
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsift.llm.labelled import held_out, training_documents
+from formsift.llm.labelled import held_out, label_votes, training_documents
 from formsift.llm.texts import NOT_ALNUM, hash_words, read_table, slices, text_bytes
 
 BUCKETS = 1 << 20
@@ -90,8 +90,11 @@ class FactorizationMachine:
                     values[known] -= rate * grad / np.sqrt(seen[known])
 
 
-def fit_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> FactorizationMachine | None:
-    """Fit on ``(doc_id, text, label)``; None where a label has no texts."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame,
+                 sample_docs: int = SAMPLE_DOCS) -> FactorizationMachine | None:
+    """Fit on at most ``sample_docs`` documents of each value of ``labels.toxic``; None where one
+    of the values has none."""
+    labelled = training_documents(docs, label_votes(labels, "toxic"), sample_docs)
     rows = labelled.select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text").mapInArrow(
         _term_batches, "draw long, label int, terms array<int>")
     rows = rows.persist()
@@ -110,10 +113,12 @@ def fit_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Factori
         F.col("contrast") >= MIN_CONTRAST).orderBy(F.desc("contrast"), "term")
     machine = FactorizationMachine(np.array(
         [r["term"] for r in ranked.limit(TERMS).collect()], dtype=np.int64))
+    # Terms that the machine doesn't know stay on the executors.
+    keep = F.array_intersect("terms", F.lit([int(t) for t in machine.terms]).cast("array<int>"))
     known, y = [], []
     for kind in (0, 1):
-        drawn = rows.where(F.col("label") == kind).orderBy("draw").limit(sample_docs)
-        for r in drawn.select("terms").toLocalIterator():
+        drawn = rows.where(F.col("label") == kind).select("draw", keep.alias("terms"))
+        for r in sorted(drawn.collect(), key=lambda r: (r["draw"], r["terms"])):
             at = machine.places(np.array(r["terms"], dtype=np.int64))
             known.append(at[at >= 0])
             y.append(float(kind))
@@ -148,7 +153,7 @@ def score_toxicity(docs: DataFrame, machine: FactorizationMachine | None) -> Dat
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic, judged from labelled documents."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    machine = fit_toxicity(training_documents(docs, read_table(spark, root, "labels"), "toxic"))
+    machine = fit_toxicity(docs, read_table(spark, root, "labels"))
     score = F.col("toxicity")
     return score_toxicity(docs, machine).select(
         "doc_id", held_out().alias("held_out"), score.alias("score"),
