@@ -180,15 +180,17 @@ def duplicate_groups(docs: DataFrame, bands: int = BANDS, rows: int = ROWS,
     outside, rest = _apart(crowded, groups)
     bins, share = bands * rows, percent / 100
     enough = bins * share - SKETCH_SLACK * (bins * share * (1 - share)) ** 0.5
-    sketched = sets.select(F.col("first_id").alias("id"), "sketch")
+    sketched = sets.select(F.col("first_id").alias("id"), "sketch", "bands")
     one = outside.join(sketched, "id").select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a"),
-                                              F.col("sketch").alias("sketch_a"))
+                                              F.col("sketch").alias("sketch_a"), F.col("bands").alias("bands_a"))
     other = rest.join(sketched, "id").select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"),
-                                             F.col("sketch").alias("sketch_b"))
+                                             F.col("sketch").alias("sketch_b"), F.col("bands").alias("bands_b"))
     agree = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: (x == y).cast("int")),
                         F.lit(0), lambda n, x: n + x)
     pairs = one.join(other, (one["bucket"] == other["bucket"]) & (F.col("part_a") != F.col("part_b"))
-                     & (agree >= enough))
+                     & (agree >= enough)
+                     # Once for each pair: in the first bucket that the two share.
+                     & (F.array_min(F.array_intersect("bands_a", "bands_b")) == one["bucket"]))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = _linked(pairs, docs, percent)
     if not more.isEmpty():
