@@ -238,8 +238,8 @@ COMPARED_RANGES = {
 
 def compared_columns(spark: SparkSession, root: str) -> DataFrame:
     """Which columns each form table compares in its discrepancy check."""
-    t = Tables(spark, root)
-    tables = {name: getattr(t, name) for name in COMPARED_RANGES}
+    # The columns and their order are those of the files, not of the declared schemas.
+    tables = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in COMPARED_RANGES}
     return compared_columns_of(spark, tables, COMPARED_RANGES)
 
 

@@ -9,14 +9,18 @@ from formsift.operators.tables import first_per_group
 from formsift.sources.landing import land_parent, split_valid
 from formsift.streaming.common import CommittedRows, export_stream, run_until_caught_up
 
+# Spark names the files of one write part-<number>-<identifier of the write>...
+_WRITE_ID = r"part-[0-9]+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$"
+
 
 class ExportIngestStream:
     """Accept new export files from ``folder``; land them under ``state_root``.
 
-    The file source reads every file path once (its list lives in the checkpoint).  An
-    export offered again under another path is recognised by its ``export_file`` name:
-    only the rows of the first batch (and, within it, the first path) that brought a
-    name are landed.
+    The file source reads every file path once (its list lives in the checkpoint).  What
+    counts as one delivery is one write: the part files of a write share the identifier
+    in their names, and any other file is a delivery of its own.  An export that is
+    delivered again is recognised by its ``export_file`` name; all parts of the delivery
+    that came first are landed, in whichever micro-batches they arrive, and no others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, state_root: str):
@@ -33,12 +37,15 @@ class ExportIngestStream:
 
     def accepted(self) -> DataFrame:
         """Raw rows of every export file, each export name counted once."""
-        rows = self.rows.committed()
+        written = F.regexp_extract("source_path", _WRITE_ID, 1)
+        rows = self.rows.committed().withColumn(
+            "delivery", F.when(written != "", written).otherwise(F.col("source_path")))
         first = first_per_group(
-            rows.select("export_file", "batch_id", "source_path").distinct(),
-            ["export_file"], [F.col("batch_id").asc(), F.col("source_path").asc()])
-        return rows.join(first, ["export_file", "batch_id", "source_path"], "left_semi").drop(
-            "batch_id", "source_path")
+            rows.groupBy("export_file", "delivery").agg(F.min("batch_id").alias("arrived")),
+            ["export_file"], [F.col("arrived").asc(), F.col("delivery").asc()])
+        same = (rows["export_file"].eqNullSafe(first["export_file"])
+                & (rows["delivery"] == first["delivery"]))
+        return rows.join(first, same, "left_semi").drop("batch_id", "source_path", "delivery")
 
     def landed(self) -> DataFrame:
         return land_parent(self.accepted())
