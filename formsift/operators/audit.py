@@ -9,7 +9,7 @@ map-side partial aggregate, one shuffle on the key.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from formsift.functions.aggregates import (disagreement_flag, flagged_names, join_list,
                                            null_if_empty_count, null_if_empty_join,
                                            ordered_distinct)
-from formsift.operators.tables import rows_in_repeated_keys
 
 
 def _q(name: str) -> Column:
@@ -46,7 +45,6 @@ class AuditSpec:
     compare: tuple[str, ...] = ()
     flag_when: str | None = None
     count_name: str = "submissions"
-    extra_aggs: tuple[tuple[str, str], ...] = field(default_factory=tuple)
 
 
 def _grouped(df: DataFrame, spec: AuditSpec, with_flags: bool) -> DataFrame:
@@ -99,27 +97,47 @@ def summary_columns(audit: DataFrame) -> DataFrame:
     return audit.drop("col_discrep_count", "col_discrep")
 
 
+def audit_counts(df: DataFrame, spec: AuditSpec, ids: IdList | None = None) -> DataFrame:
+    """The audit's numbers without its id lists: per key the rows, the distinct values of
+    ``ids`` and ``col_discrep_count``.  No list of a key's ids is ever gathered, so a key may
+    hold any share of the rows."""
+    aggs = [F.count(F.lit(1)).alias(spec.count_name)]
+    if ids:
+        null_id = F.max(_q(ids.column).isNull().cast("long"))
+        aggs.append((F.count_distinct(_q(ids.column)) + null_id).alias(ids.count_name))
+    aggs += [disagreement_flag(c).alias(f"__f{i}") for i, c in enumerate(spec.compare)]
+    grouped = df.groupBy(*[_q(k) for k in spec.keys]).agg(*aggs)
+    differing = sum((F.col(f"__f{i}").cast("long") for i in range(len(spec.compare))), F.lit(0))
+    reported = differing > 0
+    if spec.flag_when:
+        reported = reported & F.expr(spec.flag_when)
+    return grouped.select(*[_q(k) for k in spec.keys], spec.count_name,
+                          *([ids.count_name] if ids else []),
+                          F.when(reported, differing.cast("long")).alias("col_discrep_count"))
+
+
+def answer_cells(df: DataFrame, keys: Sequence[str], compare: Sequence[str],
+                 *more: Column) -> DataFrame:
+    """Rows counted per key, compared column and distinct value (as text, NULL is one), with
+    further aggregates ``more``.  Counting starts before the shuffle."""
+    cells = df.select("*", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).cast("long").alias("position"),
+                 _q(c).cast("string").alias("value"))
+        for i, c in enumerate(compare)])).alias("__cell"))
+    return cells.groupBy(*[_q(k) for k in keys], "__cell.column_name", "__cell.position",
+                         "__cell.value").agg(F.count(F.lit(1)).alias("rows"), *more)
+
+
 def disagreement_flags_long(df: DataFrame, keys: Sequence[str],
                             compare: Sequence[str]) -> DataFrame:
     """Per repeated key and compared column: ``differs`` and ``distinct_values``.
 
-    Rows of repeated keys are unpivoted to (key, column, value) and counted in two
-    aggregation levels, so even a key holding many rows is spread over tasks by value
-    and NULL counts as one distinct value.
+    Values are counted first, then the counts per column: their sum is the size of the key,
+    their number the distinct values.  Even a key holding many rows is spread over tasks by
+    value.
     """
-    repeated = rows_in_repeated_keys(df, keys)
-    positions = {c: i + 1 for i, c in enumerate(compare)}
-    stacked = repeated.select(
-        *[_q(k) for k in keys],
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.lit(positions[c]).cast("long")
-                     .alias("position"), _q(c).cast("string").alias("value"))
-            for c in compare])).alias("__cell"))
-    cells = stacked.select(*[_q(k) for k in keys], "__cell.column_name", "__cell.position",
-                           "__cell.value")
-    distinct_cells = cells.distinct()
-    counted = distinct_cells.groupBy(*keys, "column_name", "position").agg(
-        F.count(F.lit(1)).alias("distinct_values"))
-    return counted.select(*[_q(k) for k in keys], "column_name", "position",
-                          (F.col("distinct_values") > 1).alias("differs"),
-                          "distinct_values")
+    counted = answer_cells(df, keys, compare).groupBy(*keys, "column_name", "position").agg(
+        F.sum("rows").alias("__size"), F.count(F.lit(1)).alias("distinct_values"))
+    return counted.where(F.col("__size") >= 2).select(
+        *[_q(k) for k in keys], "column_name", "position",
+        (F.col("distinct_values") > 1).alias("differs"), "distinct_values")

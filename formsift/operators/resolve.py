@@ -1,5 +1,4 @@
-"""Resolution of duplicates: keep the latest submission, cascade deletions to children,
-and delete repeated child rows named by an audit."""
+"""Resolution of duplicates: keep the latest submission of each key."""
 
 from __future__ import annotations
 
@@ -26,28 +25,10 @@ def keep_latest(df: DataFrame, keys: Sequence[str], received: str, id_col: str,
     return first_per_group(df, keys, latest_order(received, id_col, file_col))
 
 
-def superseded_rows(submissions: DataFrame, winners: DataFrame, keys: Sequence[str],
-                    id_col: str, received: str) -> DataFrame:
-    """Submissions that lose to their key's winner, with ``winner_<id>`` and
-    ``winner_received``.  ``submissions`` must hold one row per id."""
-    w = winners.select(*keys, F.col(id_col).alias("__winner_id"),
-                       F.col(received).alias("winner_received"))
-    joined = null_safe_join(submissions, w, keys, "inner")
-    return joined.where(F.col(id_col) != F.col("__winner_id"))
-
-
-def cascade_delete(children: DataFrame, deleted_ids: DataFrame, fk: str = "_parent_index",
-                   id_col: str = "_index") -> DataFrame:
-    """Child rows whose parent is not among ``deleted_ids``.
-
-    A left anti join, so a child with a NULL or unknown parent id survives.
-    """
-    deleted = deleted_ids.select(F.col(id_col).alias("__deleted")).distinct()
-    return children.join(deleted, children[fk] == deleted["__deleted"], "left_anti")
-
-
-def extremes_per_group(matches: DataFrame, group: Sequence[str], id_col: str,
-                       highest: bool) -> DataFrame:
-    """Per group, the row with the highest (or lowest) id."""
-    order = F.col(id_col).desc() if highest else F.col(id_col).asc()
-    return first_per_group(matches, group, [order])
+def with_winner(submissions: DataFrame, keys: Sequence[str], id_col: str,
+                received: str) -> DataFrame:
+    """Each submission with the winner of its key (``winner_index``, ``winner_received``).
+    ``submissions`` must hold one row per id."""
+    winners = keep_latest(submissions, keys, received, id_col).select(
+        *keys, F.col(id_col).alias("winner_index"), F.col(received).alias("winner_received"))
+    return null_safe_join(submissions, winners, keys, "inner")

@@ -121,7 +121,8 @@ def split_list_rows(df: DataFrame, column: str, pattern: str = r"[,;]\s*",
                     .drop("__pos"))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes and statistics; no job runs)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and go on from the files: later uses read them
+    instead of running the plan again."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,11 +11,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from formsift.functions.parsing import (format_datetime, millis_to_timestamp_ntz,
                                         parse_received, serial_to_millis, week_midpoint,
                                         whole_number)
-from formsift.operators.audit import (disagreement_flags_long, duplicate_audit,
-                                      duplicate_summary, summary_columns)
+from formsift.operators.audit import (answer_cells, audit_counts, disagreement_flags_long,
+                                      duplicate_audit, duplicate_summary)
 from formsift.operators.ranking import global_rank
-from formsift.operators.resolve import keep_latest, superseded_rows
-from formsift.operators.tables import columns_between, distinct_copies, rows_in_repeated_keys
+from formsift.operators.resolve import keep_latest, with_winner
+from formsift.operators.tables import (columns_between, distinct_copies, null_safe_join,
+                                       rows_in_repeated_keys)
 from formsift.plans.checklist import (KEYED_PARENTS_SQL, PARENT_ANSWERS, PARENT_AUDIT,
                                       PARENT_COMPARE, PARENT_KEY, SUBMISSIONS_SQL,
                                       WEEK_MIDPOINT_YEARS, WINNERS_SQL, add_names, audit_sql,
@@ -47,15 +48,6 @@ def summarize_parents(checklists: DataFrame, facilities: DataFrame,
         "uuid_count", "uuids", "index_count", "indexes")
 
 
-def write_audit_reports(audit: DataFrame, root: str, name: str) -> dict[str, str]:
-    """Write the summary and the summary with discrepancies as two report tables."""
-    paths = {f"{name}_summary": f"{root}/{name}_summary",
-             f"{name}_discrepancies": f"{root}/{name}_discrepancies"}
-    summary_columns(audit).write.mode("overwrite").parquet(paths[f"{name}_summary"])
-    audit.write.mode("overwrite").parquet(paths[f"{name}_discrepancies"])
-    return paths
-
-
 def latest_parents(checklists: DataFrame, facilities: DataFrame,
                    unit_codes: DataFrame) -> DataFrame:
     """Winner of each visit key (latest received, NULL last, lowest ``_index``), keeping
@@ -81,14 +73,19 @@ def parent_submissions(checklists: DataFrame, facilities: DataFrame,
     return keyed_parents(distinct_copies(checklists), facilities, unit_codes)
 
 
+def submissions_with_winner(checklists: DataFrame, facilities: DataFrame,
+                            unit_codes: DataFrame) -> DataFrame:
+    """One row per submission with its visit key and the submission that wins the visit."""
+    return with_winner(parent_submissions(checklists, facilities, unit_codes), PARENT_KEY,
+                       "_index", "received")
+
+
 def superseded_parents(checklists: DataFrame, facilities: DataFrame,
                        unit_codes: DataFrame) -> DataFrame:
     """Submissions discarded by the latest-submission rule, with their winner."""
-    subs = parent_submissions(checklists, facilities, unit_codes)
-    winners = latest_parents(checklists, facilities, unit_codes)
-    lost = superseded_rows(subs, winners, PARENT_KEY, "_index", "received")
-    return lost.select("_index", "_uuid", F.col("__winner_id").alias("winner_index"),
-                       "received", "winner_received")
+    subs = submissions_with_winner(checklists, facilities, unit_codes)
+    return subs.where(F.col("_index") != F.col("winner_index")).select(
+        "_index", "_uuid", "winner_index", "received", "winner_received")
 
 
 def write_parent_clean(checklists: DataFrame, facilities: DataFrame, unit_codes: DataFrame,
@@ -214,6 +211,20 @@ def answer_disagreement_flags(spark: SparkSession, root: str) -> DataFrame:
     return disagreement_flags_long(keyed, PARENT_KEY, PARENT_COMPARE)
 
 
+def conflicting_answers(spark: SparkSession, root: str) -> DataFrame:
+    """The differing answers of each repeated visit, how many submissions gave each, and which
+    one the cleaning keeps."""
+    t = Tables(spark, root)
+    subs = submissions_with_winner(t.checklists, t.facilities, t.unit_codes)
+    answers = answer_cells(subs, PARENT_KEY, PARENT_COMPARE,
+                           F.max(F.col("_index") == F.col("winner_index")).alias("kept"))
+    column = [*PARENT_KEY, "column_name"]
+    differing = answers.groupBy(*column).agg(F.count(F.lit(1)).alias("__values")).where(
+        F.col("__values") >= 2)
+    return null_safe_join(answers, differing, column).select(
+        *column, F.col("value").alias("answer"), F.col("rows").alias("submissions"), "kept")
+
+
 def compared_columns_of(spark: SparkSession, tables: dict[str, DataFrame],
                         ranges: dict[str, tuple[str, str, Sequence[str]]]) -> DataFrame:
     """Resolve ``(first, last, ignore)`` against each table's column order."""
@@ -265,11 +276,11 @@ def superseded_submissions(spark: SparkSession, root: str) -> DataFrame:
 def ranked_parent_audit(spark: SparkSession, root: str) -> DataFrame:
     """The parent audit numbered in report order."""
     t = Tables(spark, root)
-    ranked = rank_parent_audit(audit_parents(t.checklists, t.facilities, t.unit_codes))
+    keyed = keyed_parents(t.checklists, t.facilities, t.unit_codes)
+    ranked = rank_parent_audit(audit_counts(keyed, PARENT_AUDIT))
     return ranked.select("site", "unit", "visit_date", "report_rank")
 
 
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PARENT_IDS = (("_uuid", "uuid_count", "uuids"), ("_index", "index_count", "indexes"))
@@ -350,6 +361,16 @@ SELECT site, unit, visit_date, column_name, CAST(position AS BIGINT) AS position
        AS distinct_values
 FROM cells GROUP BY site, unit, visit_date, column_name, position"""
 
+CONFLICTING_ANSWERS_SQL = f"""WITH {WINNERS_SQL},
+flagged AS MATERIALIZED (SELECT s.*, w._index IS NOT NULL AS won
+                         FROM subs s LEFT JOIN winners w ON s._index = w._index),
+cells AS ({' UNION ALL '.join(
+    f"SELECT site, unit, visit_date, '{c}' AS column_name, CAST({c} AS VARCHAR) AS answer, won "
+    f"FROM flagged" for c in PARENT_COMPARE)}),
+vals AS (SELECT site, unit, visit_date, column_name, answer, count(*) AS submissions,
+                bool_or(won) AS kept FROM cells GROUP BY ALL)
+SELECT * FROM vals QUALIFY count(*) OVER (PARTITION BY site, unit, visit_date, column_name) > 1"""
+
 ANSWERS_LONG_SQL = f"WITH {SUBMISSIONS_SQL} " + " UNION ALL ".join(
     f"SELECT _index, '{c}' AS question, {c} AS answer FROM subs" for c in PARENT_ANSWERS)
 
@@ -373,5 +394,6 @@ REFERENCE_SQL = {
     "duplicate_submission_rows": DUPLICATE_SUBMISSION_ROWS_SQL,
     "answer_disagreement_flags": ANSWER_DISAGREEMENT_FLAGS_SQL,
     "answers_long": ANSWERS_LONG_SQL,
+    "conflicting_answers": CONFLICTING_ANSWERS_SQL,
     "ranked_parent_audit": RANKED_PARENT_AUDIT_SQL,
 }

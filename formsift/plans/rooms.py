@@ -3,22 +3,24 @@ deletion of repeated room rows."""
 
 from __future__ import annotations
 
+from copy import copy
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsift.operators.audit import duplicate_audit, duplicate_summary
+from formsift.operators.audit import (IdList, audit_counts, duplicate_audit,
+                                      duplicate_summary)
 from formsift.operators.ranking import global_rank
-from formsift.operators.resolve import cascade_delete
-from formsift.operators.tables import (distinct_copies, estimated_bytes, first_per_group,
-                                       null_safe_join,
-                                       union_all_by_name)
+from formsift.operators.tables import (columns_between, distinct_copies, first_per_group,
+                                       null_safe_join, union_all_by_name, written)
 from formsift.plans.checklist import (HAND_HYGIENE_ANSWERS, KMC_ANSWERS, KMC_UNIT,
                                       ROOM_AUDIT, ROOM_COMPARE, ROOM_KEY, ROOM_TABLES,
                                       SUBMISSIONS_SQL, WINNERS_SQL, add_names, audit_sql,
                                       decode_site_unit, null_safe_on)
-from formsift.plans.parent import latest_parents
+from formsift.plans.parent import clean_parents, submissions_with_winner
 from formsift.session import new_work_dir
-from formsift.sources.tables import Tables
+from formsift.sources.tables import Tables, table_path
 
 STACKED_COLUMNS = ("table_name", "_index", "_parent_index", "_submission__uuid", "unit",
                    "site", "visit_date", "room", *ROOM_COMPARE)
@@ -64,8 +66,17 @@ def parent_lookup_frame(parents: DataFrame, facilities: DataFrame, unit_codes: D
                         "form_variant", "visit_date")
 
 
-def stack_rooms(lookup: DataFrame, children: dict[str, DataFrame],
-                distinct: bool = True) -> DataFrame:
+def _compared(rows: DataFrame) -> DataFrame:
+    """Stacked room rows with every compared answer; those of another table are NULL."""
+    missing = {a: F.lit(None).cast("long") for a in ROOM_COMPARE if a not in rows.columns}
+    return rows.withColumns(missing).select(*STACKED_COLUMNS)
+
+
+def _answers(table_name: str) -> tuple[str, ...]:
+    return HAND_HYGIENE_ANSWERS if table_name == "hand_hygiene_rooms" else KMC_ANSWERS
+
+
+def stack_rooms(lookup: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
     """Stack the room tables and give each row its parent's site and visit date.
 
     A row takes them only from the parent with equal ``_parent_index`` and
@@ -74,26 +85,55 @@ def stack_rooms(lookup: DataFrame, children: dict[str, DataFrame],
     two id columns only (the unit and variant check is a projection), so it reuses the
     partitioning of the parent de-duplication.
     """
-    parts = []
-    for name in children:
-        rows = distinct_copies(children[name]) if distinct else children[name]
-        answers = HAND_HYGIENE_ANSWERS if name == "hand_hygiene_rooms" else KMC_ANSWERS
-        norm = normalize_rooms(rows, name)
-        parts.append(norm.select("table_name", "_index", "_parent_index",
-                                 "_submission__uuid", "unit", "variant", "room", *answers))
-    rows = union_all_by_name(parts)
-    for answer in ROOM_COMPARE:
-        if answer not in rows.columns:
-            rows = rows.withColumn(answer, F.lit(None).cast("long"))
+    rows = union_all_by_name([
+        normalize_rooms(distinct_copies(df), name).select(
+            "table_name", "_index", "_parent_index", "_submission__uuid", "unit", "variant",
+            "room", *_answers(name))
+        for name, df in children.items()])
     p = lookup.select("_parent_index", "_submission__uuid",
                       F.col("site").alias("__p_site"), F.col("unit").alias("__p_unit"),
                       F.col("form_variant").alias("__p_variant"),
                       F.col("visit_date").alias("__p_date"))
     joined = rows.join(p, ["_parent_index", "_submission__uuid"], "left")
     matched = (F.col("__p_unit") == F.col("unit")) & (F.col("__p_variant") == F.col("variant"))
-    out = joined.withColumns({"site": F.when(matched, F.col("__p_site")),
-                              "visit_date": F.when(matched, F.col("__p_date"))})
-    return out.select(*STACKED_COLUMNS)
+    return _compared(joined.withColumns({"site": F.when(matched, F.col("__p_site")),
+                                         "visit_date": F.when(matched, F.col("__p_date"))}))
+
+
+def parent_status(subs: DataFrame, facilities: DataFrame, kept: Column, dropped: Column,
+                  replaced_by: Column) -> DataFrame:
+    """What room rows need to know of each submission: its ids, visit key and form variant,
+    whether it stays in the cleaned table (``kept``), whether its room rows go (``dropped``)
+    and which submission replaces it."""
+    sites = facilities.select(F.col("facility_code").alias("__site"), "form_variant")
+    return subs.join(sites, subs["site"] == sites["__site"], "left").select(
+        "_index", "_uuid", "site", "unit", "form_variant", "visit_date", kept.alias("kept"),
+        dropped.alias("dropped"), replaced_by.alias("replaced_by"))
+
+
+def latest_status(checklists: DataFrame, facilities: DataFrame,
+                  unit_codes: DataFrame) -> DataFrame:
+    """Parent status under the latest-submission rule."""
+    subs = submissions_with_winner(checklists, facilities, unit_codes)
+    lost = F.col("_index") != F.col("winner_index")
+    return parent_status(subs, facilities, ~lost, lost, F.when(lost, F.col("winner_index")))
+
+
+def place_rooms(child: DataFrame, table_name: str, status: DataFrame) -> DataFrame:
+    """Distinct rows of a room table with their room key (as in ``stack_rooms``, from kept
+    parents only), ``parent_dropped`` and ``replaced_by``.  One join with the parents serves
+    the cascade and the lookup; a row without a known parent is never dropped."""
+    rows = normalize_rooms(distinct_copies(child), table_name)
+    p = status.select(*[F.col(c).alias(f"__p_{c}") for c in status.columns])
+    joined = rows.join(p, F.col("_parent_index") == F.col("__p__index"), "left")
+    matched = (F.col("__p_kept") & (F.col("__p__uuid") == F.col("_submission__uuid"))
+               & (F.col("__p_unit") == F.col("unit"))
+               & (F.col("__p_form_variant") == F.col("variant")))
+    return joined.withColumns({
+        "site": F.when(matched, F.col("__p_site")),
+        "visit_date": F.when(matched, F.col("__p_visit_date")),
+        "parent_dropped": F.coalesce("__p_dropped", F.lit(False)),
+        "replaced_by": F.col("__p_replaced_by")}).drop(*p.columns)
 
 
 def audit_rooms(stacked: DataFrame, facilities: DataFrame, unit_codes: DataFrame) -> DataFrame:
@@ -105,56 +145,55 @@ def audit_rooms(stacked: DataFrame, facilities: DataFrame, unit_codes: DataFrame
         "uuid_count", "uuids", "index_count", "indexes", "col_discrep_count", "col_discrep")
 
 
-def superseded_ids(checklists: DataFrame, latest: DataFrame) -> DataFrame:
-    """``_index`` values of submissions that are not the winner of their visit key."""
-    ids = checklists.select("_index").distinct()
-    return ids.join(latest.select("_index"), "_index", "left_anti")
-
-
-def cascade_children(checklists: DataFrame, latest: DataFrame,
-                     children: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """De-duplicated child tables without the rows of superseded parents."""
-    deleted = superseded_ids(checklists, latest)
-    return {name: cascade_delete(distinct_copies(df), deleted)
-            for name, df in children.items()}
-
-
 class RoomCleaning:
-    """The room stage of the cleaning over cleaned parents and cascaded children."""
+    """The room stage of the cleaning: cascade, room audit and deletion of repeated rooms."""
 
     def __init__(self, checklists: DataFrame, facilities: DataFrame, unit_codes: DataFrame,
                  hand_hygiene_rooms: DataFrame, kmc_rooms: DataFrame,
-                 latest: DataFrame | None = None):
-        """``latest`` may pass the already materialised winners of the parent ranking
-        (with their helper columns), so that a job using the cascade several times ranks
-        the parents once."""
+                 parents: DataFrame | None = None, status: DataFrame | None = None):
+        """``parents`` and ``status`` give the cleaned parents where another rule than the
+        latest submission decides which of them stay."""
         self.facilities, self.unit_codes = facilities, unit_codes
-        self.checklists = checklists
-        if latest is None:
-            latest = latest_parents(checklists, facilities, unit_codes)
-        self.latest = latest
-        self.parents = latest.select(*checklists.columns)
-        self.children = cascade_children(checklists, latest,
-                                         {"hand_hygiene_rooms": hand_hygiene_rooms,
-                                          "kmc_rooms": kmc_rooms})
-        self.room_inputs = (hand_hygiene_rooms, kmc_rooms)
-        self.set_children(self.children)
-
-    def set_children(self, children: dict[str, DataFrame]) -> None:
-        """Use ``children`` (cascaded room tables) for the room stage."""
-        self.children = children
-        lookup = parent_lookup_frame(self.parents, self.facilities, self.unit_codes,
-                                     unique=True)
-        self.stacked = stack_rooms(lookup, self.children, distinct=False)
+        if status is None:
+            parents = clean_parents(checklists, facilities, unit_codes)
+            status = latest_status(checklists, facilities, unit_codes)
+        self.parents, self.status = parents, status
+        tables = {"hand_hygiene_rooms": hand_hygiene_rooms, "kmc_rooms": kmc_rooms}
+        self.columns = {name: df.columns for name, df in tables.items()}
+        self.placed = {name: place_rooms(df, name, status) for name, df in tables.items()}
+
+    def written(self, work_dir: str) -> "RoomCleaning":
+        """The same cleaning from written parents and room rows, for jobs that use them for
+        several outputs."""
+        out = copy(self)
+        out.parents = written(self.parents, f"{work_dir}/parents")
+        out.placed = {name: written(df, f"{work_dir}/{name}") for name, df in self.placed.items()}
+        return out
+
+    @property
+    def survivors(self) -> dict[str, DataFrame]:
+        """Room rows left by the cascade, with their room key."""
+        return {name: df.where(~F.col("parent_dropped")) for name, df in self.placed.items()}
+
+    @property
+    def children(self) -> dict[str, DataFrame]:
+        """The room tables after the cascade, with their own columns."""
+        return {name: df.select(*self.columns[name]) for name, df in self.survivors.items()}
+
+    @property
+    def stacked(self) -> DataFrame:
+        """Room rows left by the cascade in one table, with the compared answers."""
+        shared = [c for c in STACKED_COLUMNS if c not in ROOM_COMPARE]
+        return _compared(union_all_by_name([df.select(*shared, *_answers(name))
+                                            for name, df in self.survivors.items()]))
 
     def audit(self) -> DataFrame:
         return audit_rooms(self.stacked, self.facilities, self.unit_codes)
 
     def survivors_with_rooms(self) -> DataFrame:
         """Cascade survivors of both tables as (table_name, _index, _parent_index, room)."""
-        return union_all_by_name([
-            normalize_rooms(df, name).select("table_name", "_index", "_parent_index", "room")
-            for name, df in self.children.items()])
+        return union_all_by_name([df.select("table_name", "_index", "_parent_index", "room")
+                                  for df in self.survivors.values()])
 
     def eligible_groups(self) -> DataFrame:
         """Room keys with two or more observations that all come from one parent."""
@@ -163,23 +202,26 @@ class RoomCleaning:
             F.max("_parent_index").alias("__p_hi"), F.max("_index").alias("keep_index"))
         return groups.where((F.col("__n") >= 2) & (F.col("group_parent") == F.col("__p_hi")))
 
-    def matches(self) -> DataFrame:
-        """Child rows of both tables named by each eligible group: same parent id and the
-        same room (NULL matching NULL); unit and site are not compared."""
+    def _named_by_groups(self, rows: DataFrame) -> DataFrame:
         groups = self.eligible_groups().select(
             *ROOM_KEY, "group_parent", F.col("room").alias("__g_room"))
-        rows = self.survivors_with_rooms().withColumnRenamed("room", "__r_room")
+        rows = rows.withColumnRenamed("room", "__r_room")
         cond = ((rows["_parent_index"] == groups["group_parent"])
                 & rows["__r_room"].eqNullSafe(groups["__g_room"]))
-        joined = rows.join(groups, cond, "inner")
-        return joined.select("unit", "site", "visit_date", F.col("__g_room").alias("room"),
-                             "table_name", "_index", "_parent_index")
+        return rows.join(groups, cond, "inner").select(*ROOM_KEY, "table_name", "_index",
+                                                       "_parent_index")
+
+    def matches(self) -> DataFrame:
+        """Child rows of both tables named by each eligible group: same parent id and the
+        same room (NULL matching NULL); unit and site are not compared."""
+        return self._named_by_groups(self.survivors_with_rooms())
 
     def extreme_matches(self, highest: bool) -> DataFrame:
+        """Per eligible group and table the matched row with the highest or lowest row id.
+        Rows of one parent and room match the same groups, so one of them is picked first."""
         pick = F.max("_index") if highest else F.min("_index")
-        return (self.matches().groupBy(*ROOM_KEY, "table_name")
-                .agg(pick.alias("_index"), F.min("_parent_index").alias("_parent_index"))
-                .select(*ROOM_KEY, "table_name", "_index", "_parent_index"))
+        return self._named_by_groups(self.survivors_with_rooms().groupBy(
+            "table_name", "_parent_index", "room").agg(pick.alias("_index")))
 
     def deleted_as_coded(self) -> DataFrame:
         """The lowest matched ``_index`` of each eligible group and table."""
@@ -195,19 +237,25 @@ class RoomCleaning:
         return joined.where(F.col("_index") != F.col("keep_index")).select(
             "table_name", "_index")
 
+    def deleted(self, mode: str) -> DataFrame:
+        """``(table_name, _index)`` of the repeated room rows that ``mode`` deletes."""
+        if mode == "as_coded":
+            return self.deleted_as_coded()
+        if mode == "as_documented":
+            return self.deleted_as_documented()
+        raise ValueError(f"unknown mode {mode!r}")
+
+    def final_rooms(self, mode: str = "as_coded") -> dict[str, DataFrame]:
+        """Room rows left after deleting repeated ones, with their room key."""
+        deleted = self.deleted(mode)
+        return {name: df.join(deleted.where(F.col("table_name") == name).select("_index"),
+                              "_index", "left_anti")
+                for name, df in self.survivors.items()}
+
     def cleaned(self, mode: str = "as_coded") -> dict[str, DataFrame]:
         """The two room tables after deleting repeated room rows, with their own columns."""
-        if mode == "as_coded":
-            deleted = self.deleted_as_coded()
-        elif mode == "as_documented":
-            deleted = self.deleted_as_documented()
-        else:
-            raise ValueError(f"unknown mode {mode!r}")
-        out = {}
-        for name, df in self.children.items():
-            gone = deleted.where(F.col("table_name") == name).select("_index")
-            out[name] = df.join(gone, "_index", "left_anti").select(*df.columns)
-        return out
+        return {name: df.select(*self.columns[name])
+                for name, df in self.final_rooms(mode).items()}
 
 
 def child_rows(tables: dict[str, DataFrame], parent_col: str = "_parent_index") -> DataFrame:
@@ -218,45 +266,10 @@ def child_rows(tables: dict[str, DataFrame], parent_col: str = "_parent_index")
         for name, df in tables.items()])
 
 
-def materialize_parent_stage(cleaning: RoomCleaning, work_dir: str) -> RoomCleaning:
-    """Write the parent winners once and continue the room stage from the file.
-
-    The room stage uses the cleaned parents and the cascade several times (stacking,
-    matching, deleting, the bundle); starting from the written winners keeps the parent
-    ranking from running again for each use, and cuts the lineage.
-    """
-    spark = cleaning.latest.sparkSession
-    cleaning.latest.write.mode("errorifexists").parquet(f"{work_dir}/latest")
-    latest = spark.read.parquet(f"{work_dir}/latest")
-    hh, kmc = cleaning.room_inputs
-    staged = RoomCleaning(cleaning.checklists, cleaning.facilities, cleaning.unit_codes, hh,
-                          kmc, latest=latest)
-    for name, df in staged.children.items():
-        df.write.mode("errorifexists").parquet(f"{work_dir}/{name}")
-    staged.set_children({name: spark.read.parquet(f"{work_dir}/{name}")
-                         for name in staged.children})
-    return staged
-
-
-# Parent tables estimated above this size get their winners and cascade written once;
-# below it, re-running the small ranking costs less than the extra write jobs.
-MATERIALIZE_ABOVE_BYTES = 256 * 1024 * 1024
-
-
-def staged(cleaning: RoomCleaning, spark: SparkSession,
-           threshold: int = MATERIALIZE_ABOVE_BYTES) -> RoomCleaning:
-    """Materialise the parent stage when the parent table is large (by Catalyst's size
-    estimate, which needs no job)."""
-    if estimated_bytes(cleaning.checklists) <= threshold:
-        return cleaning
-    return materialize_parent_stage(cleaning, new_work_dir(spark, "stage"))
-
-
 def room_cleaning(spark: SparkSession, root: str) -> RoomCleaning:
     t = Tables(spark, root)
-    cleaning = RoomCleaning(t.checklists, t.facilities, t.unit_codes, t.hand_hygiene_rooms,
-                            t.kmc_rooms)
-    return staged(cleaning, spark)
+    return RoomCleaning(t.checklists, t.facilities, t.unit_codes, t.hand_hygiene_rooms,
+                        t.kmc_rooms)
 
 
 # ---------------------------------------------------------------- (spark, root) queries
@@ -330,14 +343,17 @@ def room_duplicate_clean_documented(spark: SparkSession, root: str) -> DataFrame
 
 def unresolved_room_groups(spark: SparkSession, root: str) -> DataFrame:
     """Repeated room groups spanning several parents, which room cleaning leaves alone."""
-    audit = room_duplicate_audit(spark, root)
+    parents = IdList("_parent_index", "index_count", "indexes")
+    audit = audit_counts(room_cleaning(spark, root).stacked, replace(ROOM_AUDIT, compare=()),
+                         parents)
     return audit.where((F.col("submissions") >= 2) & (F.col("index_count") >= 2)).select(
         *ROOM_KEY, "submissions", "index_count")
 
 
 def ranked_room_audit(spark: SparkSession, root: str) -> DataFrame:
     """The room audit numbered in report order."""
-    audit = room_duplicate_audit(spark, root)
+    uuids = IdList("_submission__uuid", "uuid_count", "uuids")
+    audit = audit_counts(room_cleaning(spark, root).stacked, ROOM_AUDIT, uuids)
     order = [F.col("col_discrep_count").desc_nulls_last(),
              F.col("uuid_count").desc_nulls_last(),
              *[F.col(k).asc_nulls_last() for k in ROOM_KEY]]
@@ -348,20 +364,45 @@ def room_clean_mode_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per room table: rows after the cascade and rows each room-cleaning rule deletes,
     to review how far the two rules lead apart."""
     cleaning = room_cleaning(spark, root)
-    before = child_rows(cleaning.children).withColumn("__row", F.lit(1))
-    coded = child_rows(cleaning.cleaned("as_coded")).select(
-        "table_name", "_index", F.lit(1).alias("__coded"))
-    documented = child_rows(cleaning.cleaned("as_documented")).select(
-        "table_name", "_index", F.lit(1).alias("__documented"))
-    rows = (before.join(coded, ["table_name", "_index"], "left")
-            .join(documented, ["table_name", "_index"], "left"))
-    gone_coded = F.col("__coded").isNull()
-    gone_documented = F.col("__documented").isNull()
+    rows = child_rows(cleaning.children)
+    for mode in ("as_coded", "as_documented"):
+        rows = rows.join(cleaning.deleted(mode).withColumn(mode, F.lit(True)),
+                         ["table_name", "_index"], "left")
     return rows.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("cascaded_rows"),
-        F.count(F.when(gone_coded, 1)).alias("deleted_as_coded"),
-        F.count(F.when(gone_documented, 1)).alias("deleted_as_documented"),
-        F.count(F.when(gone_coded & gone_documented, 1)).alias("deleted_by_both"))
+        F.count("as_coded").alias("deleted_as_coded"),
+        F.count("as_documented").alias("deleted_as_documented"),
+        F.count_if(F.col("as_coded") & F.col("as_documented")).alias("deleted_by_both"))
+
+
+def room_observations(cleaning: RoomCleaning, mode: str = "as_coded") -> DataFrame:
+    """The finally cleaned room observations of both tables as one analysis table.
+
+    The form's room columns and the submission metadata are left out as ranges in each
+    table's own column order; every other column stays, so a question added to the form
+    shows up by itself.
+    """
+    key = ("table_name", "_index", *ROOM_KEY)
+    own = {}
+    for name, columns in cleaning.columns.items():
+        rooms = [c for c in columns if c.startswith("room_")]
+        gone = {*columns_between(columns, rooms[0], rooms[-1]),
+                *columns_between(columns, "_submission__submission_time", "_submission__tags")}
+        own[name] = [c for c in columns if c not in gone and c not in key]
+    shared = [c for c in next(iter(own.values())) if all(c in cols for cols in own.values())]
+    answers = dict.fromkeys(c for cols in own.values() for c in cols if c not in shared)
+    stacked = union_all_by_name([df.select(*key, *own[name])
+                                 for name, df in cleaning.final_rooms(mode).items()])
+    return stacked.select(*key, *answers, *shared)
+
+
+def final_room_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Write the finally cleaned room observations as one analysis table and read it."""
+    t = Tables(spark, root)
+    # The columns are those of the files, so that new questions are kept.
+    rooms = [spark.read.parquet(table_path(root, name)) for name in ROOM_TABLES]
+    cleaning = RoomCleaning(t.checklists, t.facilities, t.unit_codes, *rooms)
+    return written(room_observations(cleaning), new_work_dir(spark, "room-observations"))
 
 
 def contradictory_room_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -422,7 +463,7 @@ NORMALIZED_ROOMS_SQL = (
     f"norm AS ({_norm_sql('hand_hygiene_rooms', 'hh')} UNION ALL {_norm_sql('kmc_rooms', 'km')})")
 
 
-def _stack_sql(name: str, rows: str, parents: str) -> str:
+def stack_sql(name: str, rows: str, parents: str) -> str:
     return f"""{name} AS (
   SELECT n.table_name, n._index, n._parent_index, n._submission__uuid, n.unit,
          CASE WHEN p.unit = n.unit AND p.form_variant = n.variant THEN p.site END AS site,
@@ -440,7 +481,7 @@ def _stack_sql(name: str, rows: str, parents: str) -> str:
 CLEANED_ROOMS_SQL = (WINNERS_SQL + ", " + NORMALIZED_ROOMS_SQL + """,
 lost AS (SELECT _index FROM subs EXCEPT SELECT _index FROM winners),
 surv AS (SELECT * FROM norm WHERE _parent_index NOT IN (SELECT _index FROM lost)), """
-                     + _stack_sql("stk", "surv", "winners"))
+                     + stack_sql("stk", "surv", "winners"))
 
 _ROOM_IDS = (("_submission__uuid", "uuid_count", "uuids"),
              ("_parent_index", "index_count", "indexes"))
@@ -454,7 +495,7 @@ ROOM_DUPLICATE_AUDIT_SQL = (
       "uuid_count, uuids, index_count, indexes, col_discrep_count, col_discrep FROM a")
 
 ROOM_DUPLICATE_SUMMARY_SQL = (
-    f"WITH {SUBMISSIONS_SQL}, {NORMALIZED_ROOMS_SQL}, {_stack_sql('stk0', 'norm', 'subs')}, "
+    f"WITH {SUBMISSIONS_SQL}, {NORMALIZED_ROOMS_SQL}, {stack_sql('stk0', 'norm', 'subs')}, "
     "stk AS (SELECT * FROM stk0 WHERE room IS NOT NULL), "
     + audit_sql("stk", ROOM_KEY, "_index", _ROOM_IDS, ()))
 
@@ -471,7 +512,7 @@ SELECT s._index AS _parent_index, s._uuid AS _submission__uuid, s.site, s.unit,
 FROM subs s LEFT JOIN facilities fa ON s.site = fa.facility_code"""
 
 STACK_ROOM_ROWS_SQL = (
-    f"WITH {SUBMISSIONS_SQL}, {NORMALIZED_ROOMS_SQL}, {_stack_sql('stk', 'norm', 'subs')} "
+    f"WITH {SUBMISSIONS_SQL}, {NORMALIZED_ROOMS_SQL}, {stack_sql('stk', 'norm', 'subs')} "
     f"SELECT {', '.join(STACKED_COLUMNS)} FROM stk")
 
 _ELIGIBLE_SQL = f"""elig AS (
@@ -490,7 +531,7 @@ EARLIEST_CHILD_ROWS_SQL = (
 LATEST_CHILD_ROWS_SQL = EARLIEST_CHILD_ROWS_SQL.replace("min(_index)", "max(_index)")
 
 # Room rows left by each deletion mode (CTEs ``coded`` and ``documented``).
-ROOM_CLEAN_SQL = f"""{CLEANED_ROOMS_SQL}, {_ELIGIBLE_SQL},
+ROOM_DELETION_SQL = f"""{_ELIGIBLE_SQL},
 earliest AS (SELECT table_name, min(_index) AS _index FROM matches
              GROUP BY {_KEY}, table_name),
 coded AS (SELECT s.* FROM surv s WHERE NOT EXISTS (
@@ -499,6 +540,7 @@ dropped AS (SELECT s.table_name, s._index FROM stk s JOIN elig e
   ON {null_safe_on('s', 'e', ROOM_KEY)} WHERE e.room IS NOT NULL AND s._index <> e.keep_index),
 documented AS (SELECT s.* FROM surv s WHERE NOT EXISTS (
   SELECT 1 FROM dropped d WHERE d.table_name = s.table_name AND d._index = s._index))"""
+ROOM_CLEAN_SQL = f"{CLEANED_ROOMS_SQL}, {ROOM_DELETION_SQL}"
 
 ROOM_DUPLICATE_CLEAN_SQL = (
     f"WITH {ROOM_CLEAN_SQL} SELECT table_name, _index, _parent_index FROM coded")
@@ -542,7 +584,19 @@ FROM surv s LEFT JOIN coded c ON s.table_name = c.table_name AND s._index = c._i
 LEFT JOIN documented d ON s.table_name = d.table_name AND s._index = d._index
 GROUP BY s.table_name"""
 
+FINAL_ROOM_OBSERVATIONS_SQL = f"""WITH {ROOM_CLEAN_SQL},
+r AS (SELECT 'hand_hygiene_rooms' AS table_name, _index, NULL AS kmc_remark, _parent_table_name,
+             _submission__id, export_file FROM hh
+      UNION ALL SELECT 'kmc_rooms', _index, kmc_remark, _parent_table_name, _submission__id,
+                       export_file FROM km)
+SELECT s.table_name, s._index, s.unit, s.site, s.visit_date, s.room,
+       {', '.join('s.' + a for a in ROOM_COMPARE)}, r.kmc_remark, r._parent_table_name,
+       s._parent_index, r._submission__id, s._submission__uuid, r.export_file
+FROM coded c JOIN stk s ON c.table_name = s.table_name AND c._index = s._index
+JOIN r ON c.table_name = r.table_name AND c._index = r._index"""
+
 REFERENCE_SQL = {
+    "final_room_observations": FINAL_ROOM_OBSERVATIONS_SQL,
     "room_clean_mode_diff": ROOM_CLEAN_MODE_DIFF_SQL,
     "room_duplicate_audit": ROOM_DUPLICATE_AUDIT_SQL,
     "room_duplicate_summary": ROOM_DUPLICATE_SUMMARY_SQL,

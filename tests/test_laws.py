@@ -184,12 +184,11 @@ def test_plans_stay_on_the_jvm(spark, root):
     assert "WindowGroupLimit" in latest._jdf.queryExecution().executedPlan().toString()
 
 
-def test_materialised_parent_stage_gives_the_same_cleaning(spark, root):
+def test_written_room_stage_gives_the_same_cleaning(spark, root, scratch):
     t = Tables(spark, root)
     direct = rooms.RoomCleaning(t.checklists, t.facilities, t.unit_codes,
                                 t.hand_hygiene_rooms, t.kmc_rooms)
-    written = rooms.staged(direct, spark, threshold=0)
-    assert written is not direct
+    written = direct.written(scratch)
     for mode in ("as_coded", "as_documented"):
         a = rooms.child_rows(direct.cleaned(mode)).collect()
         b = rooms.child_rows(written.cleaned(mode)).collect()
@@ -198,6 +197,29 @@ def test_materialised_parent_stage_gives_the_same_cleaning(spark, root):
         map(repr, written.audit().collect()))
 
 
+def test_room_rows_join_their_parents_once(spark, root):
+    cleaning = rooms.room_cleaning(spark, root)
+    for df in cleaning.survivors.values():
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert sum("Join LeftOuter, (_parent_index" in line for line in plan.splitlines()) == 1
+
+
+def test_counts_gather_no_id_lists(spark, root):
+    for query in (rooms.unresolved_room_groups, reviews.unreviewed_duplicate_keys):
+        plan = query(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+        assert "collect_set" not in plan and "Expand" not in plan
+
+
+def test_ledger_accounts_for_every_row(spark, root):
+    t = Tables(spark, root)
+    ledger = pipeline.cleaning_ledger(spark, root).collect()
+    for name in ("checklists", "hand_hygiene_rooms", "kmc_rooms", "cleanliness_checks"):
+        copies = sum(r["copies"] for r in ledger if r["table_name"] == name)
+        assert copies == getattr(t, name).count()
+    kept = {r["_index"] for r in ledger if r["table_name"] == "checklists" and r["fate"] == "kept"}
+    assert {r["replaced_by"] for r in ledger if r["replaced_by"] is not None} <= kept
+
+
 def test_room_audit_plan_stays_on_the_jvm(spark, root):
     plan = rooms.room_duplicate_audit(spark, root)._jdf.queryExecution().executedPlan()
     text = plan.toString()
