@@ -44,3 +44,23 @@ def test_surrogates_are_distinct_and_keep_their_form(spark):
     assert len(set(names)) == 32 and got[90].split()[1] == names[0]
     assert "4111111111111111" not in got[90] and got[90].split()[-1].isdigit()
     assert got[91] is None and got[92] == "nothing"
+
+
+def _replaced(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+
+
+def test_mentions_of_one_person_or_number_stay_together(spark):
+    # All persons, addresses and numbers are made up for the test.
+    got = _replaced(spark, ["Mr Smith", "Mr. Smith", "Dr Smith's", "Mr Smyth"])
+    surnames = [g.split()[-1].removesuffix("'s") for g in got]
+    assert len(set(surnames[:3])) == 1 and surnames[3] != surnames[0], got
+    assert got[1].startswith("Mr. ") and got[2].startswith("Dr ") and got[2].endswith("'s")
+    digits = ["".join(c for c in g if c.isdigit())[-10:] for g in _replaced(
+        spark, ["+1 555 010 7713", "+1-555-010-7713", "+1 (555) 010 7713"])]
+    assert len(set(digits)) == 1
+    cards = _replaced(spark, ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"])
+    assert len({c.replace(" ", "").replace("-", "") for c in cards}) == 1 and cards[0][4] == " "
+    mails = _replaced(spark, ["Jo.Doe@mail.example.com", "jo.doe@mail.example.com"])
+    assert mails[0].lower() == mails[1] != mails[0]
