@@ -1,7 +1,7 @@
 """Surrogates for personal data: keyed replacements of the same type, gender, script and format.
 
-Found are e-mail addresses, IPv4 addresses, phone, card and social security
-numbers, and surnames behind a form of address.  Each person, number
+Found are e-mail addresses, IPv4 addresses, phone numbers in international and national formats,
+card and social security numbers, and whole names behind a form of address.  Each person, number
 or address gets one surrogate, derived from a secret key and its plain form: a name without its
 title, a number without its separators, an address in lower case.  So all its mentions stay
 together across documents however they are written (coreference), and nobody without the key can
@@ -30,15 +30,24 @@ _TITLES_MALE = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "
 _TITLES_FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "κυρία"]
 _TITLES_OPEN = ["Dr", "Prof"]
 _TITLE = rf"(?:(?:{'|'.join(_TITLES_MALE + _TITLES_FEMALE + _TITLES_OPEN)})\.? )+"
+# Names have inner capitals, apostrophes and hyphens, but no possessive s and no generation.
+_PART = r"['’-]\p{L}[\p{L}\p{M}]+"
+_NAME = rf"(?!(?:Jr|Sr|II|III|IV)(?!\p{{L}}))\p{{Lu}}(?:[\p{{L}}\p{{M}}]+(?:{_PART})*|(?:{_PART})+)"
 _INITIALS = r"(?:\p{Lu}\.-?)+"
 _PARTICLE = "(?:van|von|vom|zu|zur|der|den|de|del|della|di|da|do|dos|du|la|le|el|al|bin|ibn|ter|ten)"
 PATTERN = "|".join([
     rf"(?<![{_WORD}])[{_WORD}]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{{2,}}",
     r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
-    r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])",
+    # Phone numbers: North American, international, and further down national ones.
+    r"\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
+    r"\+(?=(?:[ ./()-]{0,2}[0-9]){7})[0-9]{1,3}(?:[ .-]?\([0-9]{1,4}\))?(?:[ ./-]?[0-9]{1,4}+){1,6}+(?![0-9])",
     r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
     r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
-    rf"(?<!\p{{L}}){_TITLE}\p{{Lu}}\p{{Ll}}+",
+    r"\([0-9]{2,5}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
+    r"(?<![0-9])(?<![0-9][.-])(?:(?:1[ .-])?[0-9]{3}(?:-[0-9]{3}-|\.[0-9]{3}\.| [0-9]{3} )[0-9]{4}"
+    r"|0[1-9](?:[ .-][0-9]{2}){4}|0[0-9]{1,4}[ /-][0-9]{3,4}[ -]?[0-9]{3,5})(?![0-9])",
+    rf"(?<!\p{{L}}){_TITLE}(?:(?:{_INITIALS}|{_PARTICLE}) ?)*(?:[dl]['’])?{_NAME}"
+    rf"(?: (?:(?:{_INITIALS}|{_PARTICLE}) )*(?:[dl]['’])?{_NAME})*",
 ])
 # Names by script; surnames by gender where it shows in them, given names that suit any gender.
 _GIVEN = {

@@ -51,14 +51,29 @@ def _replaced(spark, texts):
     return [r["text"] for r in replace_personal_data(rows, "key").orderBy("doc_id").collect()]
 
 
+def test_whole_names_and_all_phone_formats_are_replaced(spark):
+    # All persons and numbers are made up for the test.
+    names = ["Mr John Smith", "Mr McDonald", "Mrs O'Brien", "Frau Anna Maier-Lenz", "Herr van der Berg",
+             "Prof. Dr. J. R. Miller", "Mme d'Arcy"]
+    parts = ["John", "Smith", "Donald", "Brien", "Anna", "Maier", "Lenz", "Berg", "Miller", "Arcy", "J."]
+    got = _replaced(spark, [f"then {n} left" for n in names])
+    assert not [p for p in parts if any(p in g for g in got)], got
+    assert all(g.startswith("then " + n.split()[0]) and g.endswith(" left") for g, n in zip(got, names)), got
+    phones = ["(017) 555-7713", "555-010-7713", "+1.555.010.7713", "+33 1 55 50 10 77", "01 55 50 10 77",
+              "020 7946 0958", "+1 (555) 010-7713", "+442079460958"]
+    for old, new in zip(phones, _replaced(spark, [f"call {p} now" for p in phones])):
+        new = new.removeprefix("call ").removesuffix(" now")
+        assert new != old and [c.isdigit() or c for c in new] == [c.isdigit() or c for c in old]
+
+
 def test_mentions_of_one_person_or_number_stay_together(spark):
     # All persons, addresses and numbers are made up for the test.
-    got = _replaced(spark, ["Mr Smith", "Mr. Smith", "Dr Smith's", "Mr Smyth"])
+    got = _replaced(spark, ["Mr Smith", "Mr. Smith", "Dr Smith's", "Mr John Smith", "Mr Smyth"])
     surnames = [g.split()[-1].removesuffix("'s") for g in got]
-    assert len(set(surnames[:3])) == 1 and surnames[3] != surnames[0], got
+    assert len(set(surnames[:4])) == 1 and surnames[4] != surnames[0], got
     assert got[1].startswith("Mr. ") and got[2].startswith("Dr ") and got[2].endswith("'s")
     digits = ["".join(c for c in g if c.isdigit())[-10:] for g in _replaced(
-        spark, ["+1 555 010 7713", "+1-555-010-7713", "+1 (555) 010 7713"])]
+        spark, ["+1 555 010 7713", "(555) 010-7713", "555.010.7713"])]
     assert len(set(digits)) == 1
     cards = _replaced(spark, ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"])
     assert len({c.replace(" ", "").replace("-", "") for c in cards}) == 1 and cards[0][4] == " "
