@@ -1,7 +1,8 @@
 """Secrets in texts: candidates by shape, and a random forest that removes false positives.
 
-A candidate is a long run of the characters that keys and tokens are made of.  Most are no
-secrets but hashes, paths, identifiers or long words.  The forest judges each by its length, its
+A candidate is a long run of the characters that keys and tokens are made of, or whatever is
+assigned to a name with a secret word in it, of any length and with punctuation.  Most are no
+secrets but hashes, paths, identifiers, placeholders or plain words.  The forest judges each by its length, its
 transitions between kinds of characters, the share of it that dictionary words cover, the path
 it stands in, and the words next to it.  It learns from labelled findings.
 
@@ -20,12 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CHARS = r"A-Za-z0-9_+/\-"
-CANDIDATE = rf"(?<![{_CHARS}])[{_CHARS}]{{16,}}+={{0,2}}"
+_ASSIGNED_WORDS = "passw|pwd|passphrase|passcode|secret|token|api.?key|access.?key|private.?key|credential"
+# The short tests come first: they rule out nearly all places in a text.
+_ASSIGNED = (r"(?<=[:=>\s\"'])(?<=[:=>][ \t]{0,3}[\"']?)"
+             rf"(?<=(?i:{_ASSIGNED_WORDS})[\w.\-]{{0,20}}[\"']?[ \t]{{0,3}}[:=]{{1,2}}>?[ \t]{{0,3}}[\"']?)")
+_VALUE = r"(?:(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|(?![:=>])[^\s\"']*[^\s\"'.,;:)\]])"
+CANDIDATE = rf"{_ASSIGNED}{_VALUE}|(?<![{_CHARS}])[{_CHARS}]{{16,}}+={{0,2}}"
 CONTEXT_CHARS = 40
 DICTIONARY_WORDS = 1000
 FITTED_FINDINGS = 20_000  # labelled findings that the forest is fitted on, at most
 
-_SECRET_WORDS = "token|secret|passw|api.?key|access.?key|private|credential|auth|bearer|signature"
+_SECRET_WORDS = "token|secret|passw|pwd|passphrase|passcode|api.?key|access.?key|private|credential|auth|bearer|signature"
 _HARMLESS_WORDS = "commit|sha[0-9]|md5|checksum|digest|hash|revision|uuid|build|version|example|etag"
 
 
@@ -60,6 +66,8 @@ def _features(dictionary: list[str]) -> dict[str, Column]:
         "transitions": (F.length(runs) - 1) / size,
         "digit_share": F.length(F.regexp_replace(x, "[^0-9]", "")) / size,
         "upper_share": F.length(F.regexp_replace(x, "[^A-Z]", "")) / size,
+        "punctuation_share": F.length(F.regexp_replace(x, r"[\p{L}0-9\s]", "")) / size,
+        "placeholder": x.rlike(r"^(?:[<$%{\[].*|[*x.]+|(?i:none|null|nil|true|false|undefined))$"),
         "distinct_share": F.size(F.array_distinct(F.split(x, ""))) / size,
         "coverage": F.length(F.array_join(covered, "")) / size,
         "longest_letters": F.array_max(F.transform(letters, F.length)),
