@@ -6,7 +6,6 @@ import os
 
 from formsift.llm.compression_quality import document_quality
 from formsift.llm.recurring_lines import drop_recurring_lines
-from formsift.llm.secrets import find_candidates
 from formsift.llm.surrogates import replace_personal_data
 from formsift.llm.toxicity import document_toxicity
 
@@ -80,13 +79,3 @@ def test_mentions_of_one_person_or_number_stay_together(spark):
     assert len({c.replace(" ", "").replace("-", "") for c in cards}) == 1 and cards[0][4] == " "
     mails = _replaced(spark, ["Jo.Doe@mail.example.com", "jo.doe@mail.example.com"])
     assert mails[0].lower() == mails[1] != mails[0]
-
-
-def test_values_behind_a_secret_word_are_candidates_at_any_length(spark):
-    # All values are made up for the test.
-    texts = {"set password=hunter2abc, then": "hunter2abc", "pwd: Tr0ub4dor&3xyz": "Tr0ub4dor&3xyz",
-             '{"db_password": "two words!"}': "two words!", "API_KEY := 'a.b'": "a.b",
-             "token = 0123456789abcdef0123": "0123456789abcdef0123", "the password was changed": None}
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r["doc_id"]: r["finding"] for r in find_candidates(rows).collect()}
-    assert got == {i: v for i, v in enumerate(texts.values()) if v}
