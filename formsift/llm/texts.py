@@ -126,6 +126,15 @@ def hash_shingles(texts: list[bytes], size: int = SHINGLE_WORDS) -> tuple[np.nda
     return mix(run[index]), made
 
 
+def word_numbers(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every word in order, equal for equal words only (with case), and the
+    number of words of each text."""
+    split = [t.split() for t in texts]  # bytes are split at the same six characters
+    counts = np.fromiter(map(len, split), np.int64, len(split))
+    words = pa.array([w for s in split for w in s], pa.large_binary())
+    return words.dictionary_encode().indices.to_numpy().astype(np.int64), counts
+
+
 def text_bytes(texts: pa.Array, start: int, end: int) -> list[bytes]:
     """UTF-8 bytes of a range of rows; null counts as empty."""
     return [t or b"" for t in texts[start:end].cast(pa.binary()).to_pylist()]
