@@ -9,7 +9,9 @@ stays in the corpus once.  A document is rejected
   three-word windows that it holds twice or more;
 * as depleted: less than half of its words are left without the removed lines.
 
-Only hashes are shuffled, never texts, and each line is counted once for a document.
+One pass over the texts takes all measures and the hashes of the lines; the verdicts follow from
+these alone, so texts are shuffled only where they are wanted back without their lines.  Each
+line is counted once for a document.
 
 Defined results: null, empty and blank texts have no words and fail the base rules; lines
 without letters are never removed; rows that agree in id and text count as one document and are
@@ -40,6 +42,8 @@ _WINDOW = 3
 _DROPPED = bytes(ord(c) for c in string.punctuation + string.digits)
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _RESULTS = [*_MEASURES, "n_words_left", "lines_removed", "base_failed", "kept"]
+_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("times", pa.int64())]))
+_LINES_SQL = "array<struct<line: bigint, words: bigint, times: bigint>>"
 
 
 def line_hashes(text: str, host: int) -> list[int]:
@@ -53,18 +57,6 @@ def line_hashes(text: str, host: int) -> list[int]:
     return out
 
 
-def _hash_batches(batches):
-    for batch in batches:
-        texts = batch.column("text")
-        for start, end in slices(texts):
-            hosts = batch.column("host")[start:end].to_pylist()
-            found = [sorted(set(line_hashes(t or "", h)) - {0})
-                     for t, h in zip(texts[start:end].to_pylist(), hosts)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_key")[start:end], batch.column("doc_id")[start:end],
-                 pa.array(found, pa.list_(pa.int64()))], ["doc_key", "doc_id", "lines"])
-
-
 def repeated_words(texts: list[bytes]) -> np.ndarray:
     """How many words of each text lie in three-word windows that it holds twice or more."""
     words, counts = word_numbers(texts)
@@ -87,72 +79,91 @@ def _measure_batches(batches):
     for batch in batches:
         texts = batch.column("text")
         for start, end in slices(texts):
-            given = texts[start:end].to_pylist()
-            hosts, drops = (batch.column(c)[start:end].to_pylist() for c in ("host", "drop"))
+            hosts = batch.column("host")[start:end].to_pylist()
             repeats = repeated_words(text_bytes(texts, start, end)).tolist()
-            rows, left = [], []
-            for text, host, drop, n_repeat in zip(given, hosts, drops, repeats):
-                body = text or ""
-                lines = body.split("\n")
-                worded = [x for x in lines if x.strip(_SPACE)]
-                n_words, removed, rest = len(body.encode().split()), 0, text
-                if drop:
-                    gone = set(drop)
-                    kept = [x for x, h in zip(lines, line_hashes(body, host)) if h not in gone]
-                    removed, rest = len(lines) - len(kept), "\n".join(kept)
-                rows.append((n_words, len(body) - sum(map(body.count, _SPACE)), sum(map(body.count, SYMBOLS)),
-                             len(worded) - len(set(worded)), n_repeat,
-                             len(rest.encode().split()) if removed else n_words, removed))
-                left.append(rest)
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+            rows, held = [], []
+            for text, host, n_repeat in zip(texts[start:end].to_pylist(), hosts, repeats):
+                text = text or ""
+                lines = text.split("\n")
+                sizes = [len(x.encode().split()) for x in lines]
+                worded = [x for x, n in zip(lines, sizes) if n]
+                rows.append((sum(sizes), len(text) - sum(map(text.count, _SPACE)), sum(map(text.count, SYMBOLS)),
+                             len(worded) - len(set(worded)), n_repeat))
+                found: dict[int, list[int]] = {}
+                for h, n in zip(line_hashes(text, host), sizes):
+                    if h:
+                        entry = found.setdefault(h, [0, 0])
+                        entry[0] += n
+                        entry[1] += 1
+                held.append([{"line": h, "words": n, "times": k} for h, (n, k) in found.items()])
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(i)[start:end] for i in range(3, batch.num_columns)], *columns,
-                 pa.array(left, pa.string())],
-                [*batch.schema.names[3:], *_MEASURES, "n_words_left", "lines_removed", "text"])
-
-
-def frequent_lines(docs: DataFrame, max_docs: int = MAX_DOCS) -> DataFrame:
-    """``(doc_key, drop)``: per document the hashes of the lines that it has to give up, from
-    ``docs(doc_key, doc_id, host, text)``."""
-    held = stored(docs.select("doc_key", "doc_id", "host", "text").mapInArrow(
-        _hash_batches, "doc_key long, doc_id long, lines array<long>"
-        ).where(F.size("lines") > 0).dropDuplicates(["doc_key"]), "line-hashes")
-    lines = held.select("doc_key", "doc_id", F.explode("lines").alias("line"))
+                [batch.column("doc_key")[start:end], batch.column("doc_id")[start:end],
+                 *[pa.array(c, pa.int64()) for c in zip(*rows)], pa.array(held, _LINES)],
+                ["doc_key", "doc_id", *_MEASURES, "lines"])
+
+
+def _remove_batches(batches):
+    """The texts without the lines that they have to give up."""
+    for batch in batches:
+        left = []
+        for text, host, removed in zip(*(batch.column(c).to_pylist() for c in ("text", "host", "removed"))):
+            if removed:
+                gone = set(removed)
+                text = "\n".join(x for x, h in zip(text.split("\n"), line_hashes(text, host)) if h not in gone)
+            left.append(text)
+        yield pa.RecordBatch.from_arrays([*batch.columns[3:], pa.array(left, pa.string())],
+                                         [*batch.schema.names[3:], "text"])
+
+
+def _keyed(docs: DataFrame, host: Column | None, *further: Column) -> DataFrame:
+    host = F.col("source") if host is None else host
+    return docs.select(F.col("text"), F.xxhash64(host).alias("host"), *further,
+                       F.xxhash64("doc_id", "text").alias("doc_key"), F.col("doc_id").cast("long").alias("doc_id"))
+
+
+def line_verdicts(docs: DataFrame, host: Column | None = None, max_docs: int = MAX_DOCS) -> DataFrame:
+    """Per row of ``docs(doc_id, text, ...)`` the measures of its whole text and the verdicts
+    ``base_failed`` and ``kept``; ``removed`` holds the hashes of the lines that it has to give
+    up because its host (by default the column ``source``) repeats them."""
+    measured = stored(_keyed(docs, host).mapInArrow(
+        _measure_batches, f"doc_key long, doc_id long, {''.join(f'{c} long, ' for c in _MEASURES)}lines {_LINES_SQL}"),
+        "line-measures")
+    # Rows that agree in id and text are one document.
+    lines = measured.select("doc_key", "doc_id", "lines").dropDuplicates(["doc_key"]).select(
+        "doc_key", "doc_id", F.inline("lines"))
     frequent = stored(lines.groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first"))
                            .where(F.col("docs") > max_docs).drop("docs"), "frequent-lines")
-    # Spark sends the frequent lines to every task only while they are small.
-    return stored(lines.join(frequent, "line").where(~F.col("doc_id").eqNullSafe(F.col("first")) | F.col("first").isNull())
-                       .groupBy("doc_key").agg(F.collect_list("line").alias("drop")), "lines-to-drop")
+    lost = (lines.join(frequent, "line").where(F.col("first").isNull() | ~F.col("doc_id").eqNullSafe(F.col("first")))
+                 .groupBy("doc_key").agg(F.sum("words").alias("lost"), F.sum("times").alias("lines_removed"),
+                                         F.collect_list("line").alias("removed")))
+    base = ((F.col("n_words") < MIN_WORDS)
+            | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+    left = F.col("n_words") - F.coalesce("lost", F.lit(0))
+    depleted = 100 * left < MIN_LEFT_PERCENT * F.col("n_words")
+    return measured.join(lost, "doc_key", "left").select(
+        "doc_key", "doc_id", *_MEASURES, left.alias("n_words_left"),
+        F.coalesce("lines_removed", F.lit(0)).alias("lines_removed"),
+        base.alias("base_failed"), (~base & ~depleted).alias("kept"), "removed")
 
 
 def apply_line_rules(docs: DataFrame, host: Column | None = None, max_docs: int = MAX_DOCS) -> DataFrame:
-    """``docs(doc_id, text, ...)`` without the frequent lines of their hosts (by default the
-    column ``source``), with the measures of the whole text and the verdicts ``base_failed``
-    and ``kept``."""
-    host = F.col("source") if host is None else host
+    """``docs`` without the lines that their hosts repeat, with the columns of
+    ``line_verdicts`` except the keys."""
     rest = [c for c in docs.columns if c.lower() not in {*_RESULTS, "text"}]
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_key"), F.xxhash64(host).alias("host"), "text",
-                        F.col("doc_id").cast("long").alias("doc_id"),
-                        *[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(rest)])
-    drops = frequent_lines(keyed, max_docs)
-    types = [docs.schema[c].dataType.simpleString() for c in rest]
     columns = [f"_{i}" for i in range(len(rest))]
-    measured = keyed.join(drops, "doc_key", "left").select("host", "text", "drop", *columns).mapInArrow(
-        _measure_batches, ", ".join([*[f"{c} {t}" for c, t in zip(columns, types)],
-                                     *[f"{c} long" for c in [*_MEASURES, "n_words_left", "lines_removed"]],
-                                     "text string"]))
-    base = ((F.col("n_words") < MIN_WORDS)
-            | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    depleted = 100 * F.col("n_words_left") < MIN_LEFT_PERCENT * F.col("n_words")
-    named = {c: F.col(f"_{i}").alias(c) for i, c in enumerate(rest)}
-    return measured.select(*[F.col("text") if c == "text" else named[c] for c in docs.columns
-                             if c == "text" or c in named],
-                           *_MEASURES, "n_words_left", "lines_removed",
-                           base.alias("base_failed"), (~base & ~depleted).alias("kept"))
+    verdicts = line_verdicts(docs, host, max_docs).drop("doc_id").dropDuplicates(["doc_key"])
+    keyed = _keyed(docs, host, *[F.col(f"`{c}`").alias(n) for c, n in zip(rest, columns)]).drop("doc_id")
+    # Texts are dealt by key at every size, since the verdicts are as many.
+    joined = keyed.join(verdicts.hint("merge"), "doc_key").select("text", "host", "removed", *columns, *_RESULTS)
+    types = [*[docs.schema[c].dataType.simpleString() for c in rest],
+             *[verdicts.schema[c].dataType.simpleString() for c in _RESULTS], "string"]
+    out = joined.mapInArrow(_remove_batches, ", ".join(
+        f"{c} {t}" for c, t in zip([*columns, *_RESULTS, "text"], types)))
+    named = {c: F.col(n).alias(c) for c, n in zip(rest, columns)} | {"text": F.col("text")}
+    return out.select(*[named[c] for c in docs.columns if c in named], *_RESULTS)
 
 
 def documents_by_line_rules(spark: SparkSession, root: str) -> DataFrame:
     """Which documents pass the quality rules once frequent lines of their source are gone."""
-    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
-    return apply_line_rules(docs).select("doc_id", *_MEASURES, "base_failed", "kept",
-                                         "n_words_left", "lines_removed")
+    verdicts = line_verdicts(read_table(spark, root, "documents").select("doc_id", "source", "text"))
+    return verdicts.select("doc_id", *_MEASURES, "base_failed", "kept", "n_words_left", "lines_removed")

@@ -39,7 +39,7 @@ def test_frequent_lines_of_one_host_go(spark):
 def test_depleted_documents_are_rejected_but_the_first_copy_stays(spark):
     rows = [(i, "a", _own(3), "x") for i in range(30)] + [(99, "a", _own(5), "x")]
     got = {r.doc_id: r for r in apply_line_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert [i for i, r in got.items() if r.kept] == [0, 99]
+    assert sorted(i for i, r in got.items() if r.kept) == [0, 99]
     assert not got[7].base_failed and got[7].n_words == 60 and got[7].n_words_left == 0
 
 
