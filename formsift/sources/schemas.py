@@ -6,7 +6,7 @@ empty in one file still gets its type and a mistyped file fails loudly at the sc
 
 from __future__ import annotations
 
-from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (BinaryType, DoubleType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 
@@ -64,6 +64,8 @@ REVIEW_LISTS = _schema(
     ("review_note", _S), ("reviewed_at", _T),
 )
 
+WORKBOOK_EXPORTS = _schema(("workbook_id", _L), ("file_name", _S), ("content", BinaryType))
+
 SCHEMAS: dict[str, StructType] = {
     "checklists": CHECKLISTS,
     "hand_hygiene_rooms": HAND_HYGIENE_ROOMS,
@@ -72,6 +74,7 @@ SCHEMAS: dict[str, StructType] = {
     "facilities": FACILITIES,
     "unit_codes": UNIT_CODES,
     "review_lists": REVIEW_LISTS,
+    "workbook_exports": WORKBOOK_EXPORTS,
 }
 
 FORM_TABLES = ("checklists", "hand_hygiene_rooms", "kmc_rooms", "cleanliness_checks")
