@@ -190,6 +190,19 @@ class RoomCleaning:
     def audit(self) -> DataFrame:
         return audit_rooms(self.stacked, self.facilities, self.unit_codes)
 
+    def group_members(self) -> DataFrame:
+        """One row per room key and submission in it: its place by the lowest child row id, and
+        its room rows.  Places come from a global order over all groups, less where the group
+        starts in it, so even a group with a large share of the rows is spread over tasks."""
+        members = self.stacked.groupBy(*ROOM_KEY, "_parent_index").agg(
+            F.count(F.lit(1)).alias("observations"), F.min("_index").alias("__first"))
+        ranked = global_rank(members, [*[F.col(k).asc_nulls_last() for k in ROOM_KEY],
+                                       F.col("__first").asc(), F.col("_parent_index").asc()], "__rank")
+        starts = ranked.groupBy(*ROOM_KEY).agg(F.min("__rank").alias("__start"))
+        return null_safe_join(ranked, starts, ROOM_KEY).select(
+            *ROOM_KEY, "_parent_index", (F.col("__rank") - F.col("__start") + 1).alias("position"),
+            "observations")
+
     def survivors_with_rooms(self) -> DataFrame:
         """Cascade survivors of both tables as (table_name, _index, _parent_index, room)."""
         return union_all_by_name([df.select("table_name", "_index", "_parent_index", "room")
@@ -316,6 +329,11 @@ def room_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     return room_cleaning(spark, root).audit()
 
 
+def room_group_members(spark: SparkSession, root: str) -> DataFrame:
+    """Which submissions make up each group of the room audit, in the order of its id lists."""
+    return room_cleaning(spark, root).group_members()
+
+
 def match_child_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Room rows named by each eligible room group: the candidates for deletion."""
     return room_cleaning(spark, root).matches()
@@ -494,6 +512,11 @@ ROOM_DUPLICATE_AUDIT_SQL = (
     + ") SELECT unit, unit_name, site, facility_name, visit_date, room, submissions, "
       "uuid_count, uuids, index_count, indexes, col_discrep_count, col_discrep FROM a")
 
+ROOM_GROUP_MEMBERS_SQL = f"""WITH {CLEANED_ROOMS_SQL},
+m AS (SELECT {_KEY}, _parent_index, count(*) AS observations, min(_index) AS o FROM stk GROUP BY ALL)
+SELECT {_KEY}, _parent_index, observations,
+       row_number() OVER (PARTITION BY {_KEY} ORDER BY o, _parent_index) AS position FROM m"""
+
 ROOM_DUPLICATE_SUMMARY_SQL = (
     f"WITH {SUBMISSIONS_SQL}, {NORMALIZED_ROOMS_SQL}, {stack_sql('stk0', 'norm', 'subs')}, "
     "stk AS (SELECT * FROM stk0 WHERE room IS NOT NULL), "
@@ -599,6 +622,7 @@ REFERENCE_SQL = {
     "final_room_observations": FINAL_ROOM_OBSERVATIONS_SQL,
     "room_clean_mode_diff": ROOM_CLEAN_MODE_DIFF_SQL,
     "room_duplicate_audit": ROOM_DUPLICATE_AUDIT_SQL,
+    "room_group_members": ROOM_GROUP_MEMBERS_SQL,
     "room_duplicate_summary": ROOM_DUPLICATE_SUMMARY_SQL,
     "cascade_child_deletes": CASCADE_CHILD_DELETES_SQL,
     "normalize_room_rows": NORMALIZE_ROOM_ROWS_SQL,
