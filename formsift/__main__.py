@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         job = IncrementalParentClean(spark, args.state, tables.facilities, tables.unit_codes)
         applied = job.apply(tables.checklists, args.files_per_run)
-        print(f"applied {len(applied)} export files; current version {job.current_version()}")
+        print(f"applied {len(applied)} export files; current update {job.store.last_number()}")
     return 0
 
 

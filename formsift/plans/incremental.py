@@ -10,39 +10,27 @@ copy in the smallest-named file.  Files are applied in ascending name order, so
 copy seen is that copy: every run records the row ids it saw, and later copies of a seen
 id are dropped before the merge (a copy of a losing submission must not win later).
 
-Storage layout under a state folder:
-  tables/<version>/  one cleaned table per committed run (never modified afterwards)
-  seen/              append-only (_index, version): ids first seen by each run
-  _applied/          append-only log: (export_file, version, committed_ms)
-A run writes its table first and appends its log rows last.  A run stopped before the
-append leaves an unreferenced folder and the previous version current, so restarting
-repeats the batch; files already in the log are never applied twice.
+The table is stored in hash buckets of the visit key, and a run rewrites only those that its
+files touch.  The names of the applied files are part of the record that makes a run's buckets
+current.  A run stopped before that record leaves the earlier table, so restarting repeats the
+batch; files already named are never applied twice.  Runs are numbered, so the order of runs
+doesn't depend on clocks.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from formsift.plans.parent import clean_parents
+from formsift.plans.checklist import PARENT_KEY
+from formsift.plans.parent import latest_parents
 from formsift.session import new_work_dir
+from formsift.sources.buckets import BucketStore
+from formsift.sources.schemas import CHECKLISTS
 from formsift.sources.tables import Tables
 
-_LOG_SCHEMA = StructType([StructField("export_file", StringType()),
-                          StructField("version", StringType()),
-                          StructField("committed_ms", LongType())])
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
 
 class IncrementalParentClean:
     """A stored cleaned parent table kept current one batch of export files at a time."""
@@ -51,32 +39,23 @@ class IncrementalParentClean:
                  unit_codes: DataFrame):
         self.spark, self.state_root = spark, state_root.rstrip("/")
         self.facilities, self.unit_codes = facilities, unit_codes
-        self.log_path = f"{self.state_root}/_applied"
-
-    def log(self) -> DataFrame:
-        if path_exists(self.spark, self.log_path):
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        return self.spark.createDataFrame([], _LOG_SCHEMA)
+        self.store = BucketStore(spark, f"{self.state_root}/cleaned", CHECKLISTS, PARENT_KEY)
 
-    def current_version(self) -> str | None:
-        row = self.log().agg(F.max("version").alias("v")).first()
-        return None if row is None else row["v"]
+    def applied_files(self) -> DataFrame:
+        return self.store.records().select(F.explode("notes").alias("export_file"))
 
-    def current(self) -> DataFrame | None:
-        version = self.current_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.state_root}/tables/{version}")
+    def current(self) -> DataFrame:
+        return self.store.read()
 
     def seen_ids(self) -> DataFrame:
-        """Row ids seen by committed runs (rows of uncommitted runs are ignored)."""
+        """Row ids seen by finished runs (rows of unfinished runs are ignored)."""
         seen = self.spark.read.parquet(f"{self.state_root}/seen")
-        versions = self.log().select("version").distinct()
-        return seen.join(versions, "version", "left_semi").select("_index").distinct()
+        # The file that brought an id tells whether its run was finished.
+        return seen.join(self.applied_files(), "export_file", "left_semi").select("_index").distinct()
 
     def pending_files(self, checklists: DataFrame) -> DataFrame:
         files = checklists.select("export_file").distinct()
-        return files.join(self.log().select("export_file"), "export_file", "left_anti")
+        return files.join(self.applied_files(), "export_file", "left_anti")
 
     def apply(self, checklists: DataFrame, max_files: int) -> list[str]:
         """Merge the next ``max_files`` unapplied export files (ascending names) into the
@@ -87,19 +66,18 @@ class IncrementalParentClean:
         if not batch:
             return []
         new_rows = checklists.where(F.col("export_file").isin(batch))
-        current = self.current()
-        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        if current is not None:
+        if self.store.last_number() >= 0:
             new_rows = new_rows.join(self.seen_ids(), "_index", "left_anti")
-        (new_rows.select("_index").distinct().withColumn("version", F.lit(version))
-         .write.mode("append").parquet(f"{self.state_root}/seen"))
-        rows = new_rows if current is None else current.unionByName(
-            new_rows.select(*current.columns))
-        merged = clean_parents(rows, self.facilities, self.unit_codes)
-        merged.write.mode("errorifexists").parquet(f"{self.state_root}/tables/{version}")
-        now = int(time.time() * 1000)
-        commit = self.spark.createDataFrame([(f, version, now) for f in batch], _LOG_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.log_path)
+        # The best new submission of each visit, written once for what follows.
+        path = f"{self.state_root}/batches/{uuid.uuid4().hex}"
+        latest_parents(new_rows, self.facilities, self.unit_codes).select(
+            *CHECKLISTS.names, *PARENT_KEY).write.parquet(path)
+        best = self.spark.read.parquet(path)
+        new_rows.select("_index", "export_file").distinct().write.mode("append").parquet(
+            f"{self.state_root}/seen")
+        touched = self.store.touched(best)
+        rows = self.store.read(touched).unionByName(best.select(*CHECKLISTS.names))
+        self.store.replace(latest_parents(rows, self.facilities, self.unit_codes), touched, batch)
         return batch
 
     def run_all(self, checklists: DataFrame, files_per_run: int) -> DataFrame:
