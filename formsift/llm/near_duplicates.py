@@ -11,8 +11,9 @@ Equal sets are merged before the search, so a text copied a million times is one
 Members of a band bucket are compared with the bucket's first member, and those that stay apart
 with the best-linked document of the bucket's largest component: both are linear in its size.
 What is then still outside the largest component is held against all members of other
-components by its sketch, and compared where the sketches agree enough for a link.  Links are
-confirmed on the full shingle sets.
+components inside the tasks: members of a bucket are dealt to blocks of bounded size, two blocks
+meet in a task, pairs whose sketches agree enough for a link are compared on their full sets, and
+only links that join two components leave the task.  All links are confirmed on full sets.
 
 Defined results: null, empty or blank texts have size 0 and link with nothing; rows that
 share a ``doc_id`` count as one document when links are followed; a null ``doc_id`` never
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.llm.texts import (SHINGLE_WORDS, hash_shingles, mix, read_table, slices, stored,
@@ -33,6 +34,8 @@ from formsift.operators.components import connected_components
 BANDS = 32
 ROWS = 5
 SIMILARITY_PERCENT = 75
+BLOCK_MEMBERS = 1_000   # of a bucket that meet in one task, on either side,
+BLOCK_SHINGLES = 2_000_000  # and how many shingles they have
 SKETCH_SLACK = 3.5      # standard errors by which sketches may agree less than a link's texts
 
 _U = np.uint64
@@ -136,6 +139,74 @@ def _apart(crowded: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]
     return members.where("part != top"), members
 
 
+def _block_links(bins: int, percent: int):
+    """The links between two blocks of a bucket that join different components."""
+    share = percent / 100
+    enough = bins * share - SKETCH_SLACK * (bins * share * (1 - share)) ** 0.5
+
+    def run(table: pa.Table) -> pa.Table:
+        side = table.column("outside").to_numpy(zero_copy_only=False)
+        ids, part = table.column("id").to_pylist(), table.column("part").to_pylist()
+        sketches = np.stack(table.column("sketch").to_numpy())
+        keys = np.stack(table.column("bands").to_numpy())
+        texts = table.column("text").combine_chunks()
+        sets: list[np.ndarray] = []
+        for start, end in slices(texts):
+            flat, made = hash_shingles(text_bytes(texts, start, end))
+            sets += [np.unique(s) for s in np.split(flat, np.cumsum(made)[:-1])]
+        root: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while root.get(x, x) != x:
+                root[x] = x = root.get(root[x], root[x])
+            return x
+
+        bucket, found = table.column("bucket")[0].as_py(), []
+        others = np.flatnonzero(~side)
+        for i in np.flatnonzero(side).tolist():
+            near = others[(sketches[others] == sketches[i]).sum(axis=1) >= enough]
+            # Two members meet in several buckets; the first one that they share compares them.
+            shared = np.where(keys[near] == keys[i], keys[near], np.iinfo(np.int64).max)
+            for j in near[shared.min(axis=1, initial=np.iinfo(np.int64).max) == bucket].tolist():
+                one, other = top(part[i]), top(part[j])
+                if one == other:
+                    continue
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                    root[one] = other
+                    found.append((ids[i], ids[j]))
+        return pa.table({"a": pa.array([f[0] for f in found], pa.int64()),
+                         "b": pa.array([f[1] for f in found], pa.int64())})
+    return run
+
+
+def _compare_blocks(members: DataFrame, sets: DataFrame, docs: DataFrame,
+                    bins: int, percent: int) -> DataFrame:
+    """Links between components of open buckets: members outside the largest one against all."""
+    sized = members.join(sets.select(F.col("first_id").alias("id"), "sketch", "bands", "n_shingles"), "id")
+    outside = F.col("part") != F.col("top")
+
+    def blocks(of: Column) -> Column:
+        return F.greatest(F.ceil(F.count(F.when(of, 1)) / BLOCK_MEMBERS),
+                          F.ceil(F.sum(F.when(of, F.col("n_shingles"))) / BLOCK_SHINGLES)).cast("int")
+
+    counts = sized.groupBy("bucket").agg(blocks(outside).alias("n_outside"), blocks(F.lit(True)).alias("n_all"))
+    ids = members.select(F.col("id").alias("doc_id")).distinct()
+    texts = docs.join(ids.hint("merge"), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "text")
+    whole = sized.join(counts, "bucket").join(texts.hint("merge"), "id")
+    own = F.xxhash64("id")
+
+    def dealt(rows: DataFrame, side: bool, mine: str, theirs: str, block: str, partner: str) -> DataFrame:
+        """Each member in its block, once for each block of the other side."""
+        return rows.select("bucket", "id", "part", "sketch", "bands", "text", F.lit(side).alias("outside"),
+                           F.pmod(own, F.col(mine)).cast("int").alias(block),
+                           F.explode(F.sequence(F.lit(0), F.col(theirs) - 1)).alias(partner))
+
+    met = dealt(whole.where(outside), True, "n_outside", "n_all", "i", "j").unionByName(
+        dealt(whole, False, "n_all", "n_outside", "j", "i"))
+    return met.groupBy("bucket", "i", "j").applyInArrow(_block_links(bins, percent), "a long, b long")
+
+
 def duplicate_groups(docs: DataFrame, bands: int = BANDS, rows: int = ROWS,
                      percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs(doc_id, text)``.
@@ -149,7 +220,8 @@ def duplicate_groups(docs: DataFrame, bands: int = BANDS, rows: int = ROWS,
         _sketch_batches(bands, rows),
         "doc_id long, n_shingles long, set_print binary, bands array<long>, sketch array<short>"), "sketches")
     sets = stored(sketches.where("set_print is not null").groupBy("set_print").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "distinct-sets")
+        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
+        F.first("n_shingles").alias("n_shingles")), "distinct-sets")
     members = sets.where("first_id is not null").select(
         F.col("first_id").alias("id"), F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"),
@@ -176,23 +248,9 @@ def duplicate_groups(docs: DataFrame, bands: int = BANDS, rows: int = ROWS,
     links = stored(links.unionByName(more), "links")
     groups = stored(connected_components(links, "a", "b"), "components")
 
-    # What is left is held against all other components of its buckets, by sketches first.
-    outside, rest = _apart(crowded, groups)
-    bins, share = bands * rows, percent / 100
-    enough = bins * share - SKETCH_SLACK * (bins * share * (1 - share)) ** 0.5
-    sketched = sets.select(F.col("first_id").alias("id"), "sketch", "bands")
-    one = outside.join(sketched, "id").select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a"),
-                                              F.col("sketch").alias("sketch_a"), F.col("bands").alias("bands_a"))
-    other = rest.join(sketched, "id").select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"),
-                                             F.col("sketch").alias("sketch_b"), F.col("bands").alias("bands_b"))
-    agree = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: (x == y).cast("int")),
-                        F.lit(0), lambda n, x: n + x)
-    pairs = one.join(other, (one["bucket"] == other["bucket"]) & (F.col("part_a") != F.col("part_b"))
-                     & (agree >= enough)
-                     # Once for each pair: in the first bucket that the two share.
-                     & (F.array_min(F.array_intersect("bands_a", "bands_b")) == one["bucket"]))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _linked(pairs, docs, percent)
+    # What is left is held against all other components of its buckets, block by block.
+    _, rest = _apart(crowded, groups)
+    more = stored(_compare_blocks(rest, sets, docs, bands * rows, percent), "links")
     if not more.isEmpty():
         groups = stored(connected_components(links.unionByName(more), "a", "b"), "components")
 

@@ -18,6 +18,7 @@ from formsift.session import new_work_dir
 
 SHINGLE_WORDS = 5
 SLICE_BYTES = 2_000_000
+LONG_WORD = 4096  # bytes; longer words are hashed one by one
 
 _U = np.uint64
 _ODD = _U(0x9E3779B97F4A7C15)
@@ -79,20 +80,21 @@ def hash_words(texts: list[bytes], between: np.ndarray = _SPACE) -> tuple[np.nda
     eight = np.lib.stride_tricks.as_strided(_LOWER[data], (len(data) - 7, 8), (1, 1))
     left = ends - starts
     h = mix(left.astype(np.uint64) + _ODD)
-    rows, at = np.arange(len(starts)), starts.copy()
+    # A word's length alone decides how it is hashed, so equal words agree in any company.
+    long = np.flatnonzero(left > LONG_WORD)
+    rows = np.flatnonzero(left <= LONG_WORD)
+    at = starts[rows]
     while len(rows):
-        if len(rows) <= 4 and left[rows].max(initial=0) > 4096:
-            break  # only a few very long words are left
         part = eight[at].copy().view(np.uint64)[:, 0] & _KEEP[np.minimum(left[rows], 8)]
         h[rows] = mix(h[rows] ^ part)
         left[rows] -= 8
         more = left[rows] > 0
         rows, at = rows[more], at[more] + 8
-    for r, a in zip(rows, at):
-        rest = _LOWER[data[a:ends[r]]]
+    for r in long:
+        rest = _LOWER[data[starts[r]:ends[r]]]
         rest = np.concatenate([rest, np.zeros(-len(rest) % 8, np.uint8)]).view(np.uint64)
         place = mix(np.arange(1, len(rest) + 1, dtype=np.uint64))
-        h[r] = mix(h[r] ^ mix(rest ^ place).sum(dtype=np.uint64))
+        h[r:r + 1] = mix(h[r:r + 1] ^ mix(rest ^ place).sum(dtype=np.uint64))
     length = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
     bounds = np.concatenate([[0], np.cumsum(length)])
     counts = np.diff(np.searchsorted(starts, bounds))

@@ -90,3 +90,32 @@ def test_linked_embeddings_match_brute_force(spark):
     assert sum(got[i][0] for i in range(201)) >= 0.99 * (close.sum() - 201)
     assert all(got[i][0] <= close[i].sum() - 1 for i in range(201))
     assert got[200][1] == 0 and all(got[i] == (0, i) for i in range(201, 207))
+
+
+def test_long_words_hash_alike_in_any_company():
+    word = b"y" * 10_000
+    alone, _ = hash_shingles([word])
+    for company in ([word] * 7, [b"a b c", word, b"z" * 5000]):
+        flat, made = hash_shingles(company)
+        assert alone[0] in flat.tolist()
+
+
+def test_members_just_below_the_threshold_are_linked_as_by_brute_force(spark):
+    """Edits at places of their own keep most members apart from the common text and each other."""
+    base = _text(200).split()
+    rows = [(0, " ".join(base))]
+    for i in range(1, 120):
+        words = list(base)
+        for at in RNG.sample(range(10), 6 + i % 3):  # few texts share their edits
+            words[20 * at + 7] = f"edit{at}x{i % 20}"
+        rows.append((i, " ".join(words)))
+    sets = {i: _shingles(t) for i, t in rows}
+    part = {i: i for i in sets}
+    for i in sets:
+        for j in sets:
+            if i < j and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and part[i] != part[j]:
+                low, high = sorted((part[i], part[j]))
+                part = {k: low if v == high else v for k, v in part.items()}
+    assert 1 < len(set(part.values())) < 120
+    got = duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), bands=64, rows=4).collect()
+    assert {r.doc_id: r.component_id for r in got} == part
