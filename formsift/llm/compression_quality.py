@@ -102,7 +102,9 @@ def _dictionary(samples: list[bytes]) -> bytes:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with a column ``quality_score`` between 0 and 1 (higher is better)."""
+    """``docs`` with a column ``quality_score`` between 0 and 1 (higher is better), in place of
+    one of that name."""
+    docs = docs.drop("quality_score")
     schema = docs.withColumn("quality_score", F.lit(0.0)).schema
 
     def run(batches):

@@ -88,6 +88,7 @@ def _doc_key() -> Column:
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``docs`` without its recurring lines, and their number in ``lines_dropped``."""
+    docs = docs.drop("lines_dropped")
     drops = stored(recurring_templates(docs, min_docs), "lines-to-drop")
     named = drops.select(F.col("doc_key").alias("__key"), F.col("drop").alias("__drop"))
     lines = F.split("text", "\n")

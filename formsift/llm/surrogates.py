@@ -13,12 +13,14 @@ Two plain forms never share a surrogate, and no surrogate is a plain form that o
 corpus: clashes are looked for over all of them and drawn again until none is left.
 
 Everything runs as DataFrame expressions.  Defined results: null and empty texts stay as they
-are; repeated rows get equal results; further columns pass through untouched.
+are; repeated rows get equal results; further columns pass through untouched, except one named
+``n_replaced``, which the result takes the place of.
 """
 
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,7 +157,10 @@ def surrogate(plain: Column, attempt: Column, key: str) -> Column:
     domain = F.substring_index(value, "@", -1)
     # Addresses of one domain stay together; its last part stays as it is.
     hidden = F.regexp_replace(domain, r"\.[A-Za-z]+$", "")
-    email = F.concat(_reshaped(F.substring_index(value, "@", 1), digest), F.lit("@"),
+    # A shape may be used up, as one-letter addresses of one domain are; then they grow longer.
+    more = F.translate(F.substring(_digest(key, digest), F.lit(1), F.floor(attempt / 3).cast("int")),
+                       "0123456789abcdef", _LETTERS)
+    email = F.concat(_reshaped(F.substring_index(value, "@", 1), digest), more, F.lit("@"),
                      _reshaped(hidden, _digest(key, hidden)), F.lit("."), F.substring_index(domain, ".", -1))
     octets = F.concat_ws(".", *[(F.conv(F.substring(digest, 1 + 4 * i, 4), 16, 10).cast("int") % 254 + 1)
                                 .cast("string") for i in range(4)])
@@ -231,6 +236,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = stored(docs.where(has_personal_data()).select(
         F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(mentions)).alias("mention")).distinct()
         .select("text_key", F.explode(plain_forms(F.col("mention"))).alias("value")).distinct(), "personal-data")
+    docs = docs.drop("n_replaced")
     names = surrogate_table(found.select("value"), key)
     by_text = stored(found.join(names, "value").groupBy(F.col("text_key").alias("__key")).agg(
         F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("__names")), "replacements")
@@ -245,6 +251,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return docs.where(~concerned).withColumn("n_replaced", F.lit(0).cast("long")).unionByName(replaced)
 
 
-def documents_with_surrogates(spark: SparkSession, root: str, key: str = "change-me") -> DataFrame:
-    """The documents with surrogates for personal data.  ``key`` is the secret to keep."""
+def documents_with_surrogates(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """The documents with surrogates for personal data.  ``key`` is the secret to keep, by default
+    the session's ``spark.formsift.surrogateKey``.  Without either, each run draws a key that is
+    forgotten afterwards, so surrogates of two runs can't be compared."""
+    key = key or spark.conf.get("spark.formsift.surrogateKey", None) or secrets.token_hex(32)
     return replace_personal_data(read_table(spark, root, "documents").select("doc_id", "text"), key)

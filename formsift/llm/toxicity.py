@@ -128,7 +128,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame,
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine | None) -> DataFrame:
-    """``docs`` with a column ``toxicity`` between 0 and 1 (higher is more toxic)."""
+    """``docs`` with a column ``toxicity`` between 0 and 1 (higher is more toxic), in place of
+    one of that name."""
+    docs = docs.drop("toxicity")
     schema = docs.withColumn("toxicity", F.lit(0.0)).schema
 
     def run(batches):

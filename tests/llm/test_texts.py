@@ -79,3 +79,12 @@ def test_mentions_of_one_person_or_number_stay_together(spark):
     assert len({c.replace(" ", "").replace("-", "") for c in cards}) == 1 and cards[0][4] == " "
     mails = _replaced(spark, ["Jo.Doe@mail.example.com", "jo.doe@mail.example.com"])
     assert mails[0].lower() == mails[1] != mails[0]
+
+
+def test_one_letter_addresses_of_one_domain_all_get_surrogates(spark):
+    # Made-up addresses: more than there are surrogates of their length.
+    rows = [(i, f"write to {c}@mail.example.com", "x") for i, c in enumerate("abcdefghijklmnopqrstuvwxyz")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_replaced string")
+    got = replace_personal_data(docs, "key").collect()
+    assert len({r["text"] for r in got}) == 26 and {r["n_replaced"] for r in got} == {1}
+    assert not {r["text"] for r in got} & {r[1] for r in rows}
