@@ -57,7 +57,7 @@ class ByteEncoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.quick = _quick_encoding(path)
+        self.quick = quick_encoding(path)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text; the caller keeps very long words away from common texts."""
@@ -69,7 +69,7 @@ class ByteEncoder:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _quick_encoding(path: str) -> tiktoken.Encoding | None:
+def quick_encoding(path: str) -> tiktoken.Encoding | None:
     """The quicker encoder, where a file holds nothing that it doesn't know."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)

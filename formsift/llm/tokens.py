@@ -3,7 +3,7 @@
 Byte-pair tokenizers never merge across white space, so a text's ids are those of its pieces
 (white space and the word behind it), and most pieces of a corpus are repeats.  Each worker
 keeps the ids of pieces it has met, up to ``HELD_PIECES``, and calls the tokenizer only for
-new ones.  Texts with control characters that tokenizers and Python disagree on are encoded
+new ones, or for common characters a quicker encoder of the same vocabulary.  Texts with control characters that tokenizers and Python disagree on are encoded
 as a whole.
 """
 
@@ -15,6 +15,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
+from formsift.llm.byte_vocabulary import LONGEST_WORD, byte_tokens, quick_encoding
+
 HELD_PIECES = 500_000
 LONGEST_PIECE = 64
 CHUNK_CHARS = 1_000_000
@@ -38,6 +40,9 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.mark = self._ids(_MARK)
+        self.quick = quick_encoding(path)
+        if self.quick is not None:
+            self.lengths = np.fromiter(map(len, byte_tokens(path)), np.int64)
         self.held: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -47,6 +52,8 @@ class PieceEncoder:
     def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
         """Ids of distinct pieces; those that start with white space share one call."""
         out = {p: self._ids(p).tobytes() for p in pieces if not p[0].isspace() or p.isspace()}
+        if self.quick is not None:
+            out |= self._encode_quickly([p for p in pieces if p.isascii() and len(p) <= LONGEST_WORD and p not in out])
         spaced = [p for p in pieces if p not in out]
         if not spaced:
             return out
@@ -58,6 +65,17 @@ class PieceEncoder:
             at = end
         return out
 
+    def _encode_quickly(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of pieces that start with white space.  No token reaches into the next piece, so
+        the bytes of the tokens tell where each piece ends."""
+        ids = np.array(self.quick.encode_ordinary("".join(pieces)), dtype="<u4")
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(p) for p in pieces])) + 1
+        raw, at, out = ids.tobytes(), 0, {}
+        for piece, end in zip(pieces, (4 * ends).tolist()):
+            out[piece] = raw[at:end]
+            at = end
+        return out
+
     def _encode_chunk(self, texts: list[str]) -> list[bytes]:
         split = [_PIECE.findall(t) for t in texts]
         used = set().union(*split)
