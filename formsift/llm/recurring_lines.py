@@ -6,10 +6,13 @@ line has several templates: the line itself, and the line with one quarter of it
 tokens left open, so that names and titles in one place are variable fields as well.
 
 A template is dropped, from every document that holds it, where it recurs in at least
-``MIN_DOCS`` documents that differ from each other.  Copies of one document are no
-recurrence: documents are told apart by how their lines begin, through the smallest hashes of
-these beginnings under a few orders.  Copies and near copies share them, so a text that was
-merely copied, with or without edits, keeps its lines.
+``MIN_DOCS`` documents that differ from each other.  Copies of one document are no recurrence.
+They are told apart by what else a document says.  Each line leaves a few marks, hashes of short
+passages that survive edits elsewhere in the line, and the number of documents with the same marks
+tells how common the line is.  A document is as rare as its rarest lines: one with a line of its
+own is rare however many notices surround it, while each line of a text copied ``n`` times is found
+about ``n`` times.  For a template only documents much rarer than itself count, each as one part of
+its copies, so a text that was merely copied, with or without edits, keeps its lines.
 
 Defined results: null and empty texts stay as they are; blank lines and lines of one or two
 tokens are never templates; a
@@ -26,13 +29,16 @@ from formsift.llm.texts import read_table, stored
 
 LEADING_TOKENS = 3      # depth of the tree below the number of tokens
 MIN_DOCS = 3            # differing documents that make a template recurring
-MIN_SHARE = 0.25        # and their share of all documents that hold it
+OWN_SHARE = 0.05        # share of a document's tokens that makes its rarest lines tell
+STRAY_SHARE = 0.1       # share of a text's copies that edits may make look like texts of their own
 OPEN_FROM_TOKENS = 8    # shorter lines have no template with an open quarter,
 SHORT_MIN_DOCS = 10     # and must recur more often, since they do so by chance
 LEAST_TOKENS = 3        # still shorter lines are never templates
-_SIGNS = 4              # orders under which documents are told apart
+MARKS = 4               # passages by which a line is found again
 
 _FIELD = r"\S*[0-9]\S*"
+# A passage of three words or so.  Where it ends depends on its letters, not on its place in the line.
+_PASSAGE = r"\S.{14,}?[a-mA-M.,;](?=\s|$)|\S.*$"
 
 
 def line_templates(lines: Column) -> Column:
@@ -60,24 +66,52 @@ def line_templates(lines: Column) -> Column:
     return F.transform(F.transform(tokens, parts), keys)
 
 
+def line_marks(lines: Column) -> Column:
+    """``(size, marks)`` for each differing line of an array that isn't blank."""
+    own = F.filter(F.array_distinct(F.transform(lines, F.trim)), lambda x: x != "")
+    return F.transform(own, lambda x: F.struct(
+        F.length(x).alias("size"),
+        F.slice(F.array_sort(F.array_distinct(F.transform(
+            F.regexp_extract_all(x, F.lit(_PASSAGE), F.lit(0)), lambda p: F.xxhash64(p)))), 1, MARKS).alias("marks")))
+
+
+def document_copies(marked: DataFrame) -> DataFrame:
+    """``(doc_key, copies)`` from ``marked(doc_key, lines)``: how many documents hold the rarest
+    lines of each document, itself included."""
+    lines = marked.select("doc_key", F.posexplode("lines").alias("line", "x"))
+    marks = lines.select("doc_key", "line", "x.size", F.explode("x.marks").alias("mark"))
+    repeated = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    # The second most frequent mark: one passage may be a common phrase.
+    found = F.sort_array(F.collect_list(F.coalesce("docs", F.lit(1))), asc=False)
+    rarity = (marks.join(repeated, "mark", "left").groupBy("doc_key", "line", "size")
+                   .agg(F.coalesce(F.get(found, F.lit(1)), F.get(found, F.lit(0))).alias("docs")))
+    listed = rarity.groupBy("doc_key").agg(
+        F.sort_array(F.collect_list(F.struct("docs", "size"))).alias("x"),
+        (F.sum("size") * OWN_SHARE).alias("least"))
+    start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(1).cast("bigint").alias("docs"))
+    return listed.select("doc_key", F.aggregate("x", start, lambda a, x: F.struct(
+        (a["seen"] + x["size"]).alias("seen"),
+        F.when(a["seen"] < F.col("least"), x["docs"]).otherwise(a["docs"]).alias("docs")))["docs"].alias("copies"))
+
+
 def recurring_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``(doc_key, drop)``: the keys of the recurring templates that each document holds."""
-    own = F.filter(F.transform(F.split("text", "\n"), lambda x: F.substring_index(
-        F.ltrim(x), " ", LEADING_TOKENS)), lambda x: x != "")
-    keys = F.array_distinct(F.flatten(line_templates(F.split("text", "\n"))))
-    keyed = stored(docs.where("length(text) > 0").select(_doc_key(), keys.alias("keys"), F.array(*[
-        F.array_min(F.transform(own, lambda k, s=s: F.xxhash64(k, F.lit(s)))) for s in range(_SIGNS)])
-        .alias("signs")), "line-templates")
+    lines = F.split("text", "\n")
+    keyed = stored(docs.where("length(text) > 0").select(
+        _doc_key(), F.array_distinct(F.flatten(line_templates(lines))).alias("keys"),
+        line_marks(lines).alias("lines")).dropDuplicates(["doc_key"]), "line-templates")
     enough = F.when(F.col("key").bitwiseAND(F.lit(1)) == 1, max(min_docs, SHORT_MIN_DOCS)).otherwise(min_docs)
-    held = keyed.select("doc_key", "signs", F.explode("keys").alias("key"))
-    common = stored(held.groupBy("key").agg(F.count(F.lit(1)).alias("docs"))
-                        .where(F.col("docs") >= enough), "common-templates")
-    held = held.join(common, "key")
-    # Differing documents of each template: the fewest that any of the orders tells apart.
-    differing = (held.select("key", "docs", F.posexplode("signs").alias("order", "sign")).distinct()
-                     .groupBy("key", "docs", "order").agg(F.count(F.lit(1)).alias("n"))
-                     .groupBy("key", "docs").agg(F.min("n").alias("n")))
-    recurring = stored(differing.where((F.col("n") >= enough) & (F.col("n") >= MIN_SHARE * F.col("docs")))
+    common = stored(keyed.select(F.explode("keys").alias("key")).groupBy("key")
+                         .agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= enough), "common-templates")
+    held = (keyed.select("doc_key", "keys").join(document_copies(keyed.select("doc_key", "lines")), "doc_key")
+                 .select("doc_key", "copies", F.explode("keys").alias("key")).join(common, "key"))
+    held = stored(held, "held-templates")
+    # Differing documents of each template: every one counts as one part of its copies.
+    rarer = F.col("copies") * 2 <= F.col("docs")
+    differing = held.groupBy("key").agg(
+        F.sum(F.when(rarer, 1 / F.col("copies")).otherwise(0.0)).alias("n"),
+        F.max(F.when(~rarer, F.col("copies")).otherwise(0)).alias("copied"))
+    recurring = stored(differing.where(F.col("n") + 1e-6 >= F.greatest(enough, STRAY_SHARE * F.col("copied")))
                                 .select("key"), "recurring-templates")
     return held.join(recurring, "key", "left_semi").groupBy("doc_key").agg(F.collect_set("key").alias("drop"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from formsift.llm.compression_quality import document_quality
 from formsift.llm.recurring_lines import drop_recurring_lines
@@ -33,6 +34,40 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert got[30]["text"] is None and got[31]["text"] == ""
 
 
+def _cleaned(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in drop_recurring_lines(rows).orderBy("doc_id").collect()]
+
+
+def _sentence(rng, words):
+    return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9))) for _ in range(words))
+
+
+def test_notice_goes_though_one_of_its_documents_has_many_copies(spark):
+    rng = random.Random(1)
+    notice = "All rights to this page are held by the office of public records"
+    own = ["\n".join(_sentence(rng, 20) for _ in range(4)) for _ in range(12)]
+    got = _cleaned(spark, [f"{t}\n{notice}" for t in own + [own[0]] * 60])
+    assert got == own + [own[0]] * 60
+
+
+def test_notice_of_many_lines_goes_from_under_a_single_own_line(spark):
+    rng = random.Random(2)
+    notice = "\n".join(_sentence(rng, 10) for _ in range(8))
+    own = [_sentence(rng, 8) for _ in range(40)]
+    assert _cleaned(spark, [f"{t}\n{notice}" for t in own]) == own
+
+
+def test_edited_copies_keep_their_lines(spark):
+    rng = random.Random(3)
+    lines = [_sentence(rng, n) for n in (40, 25, 60, 12, 30)]
+    texts = []
+    for _ in range(200):
+        words = [[w if rng.random() > 0.03 else _sentence(rng, 1) for w in x.split()] for x in lines]
+        texts.append("\n".join(map(" ".join, words)))
+    assert _cleaned(spark, texts) == texts
+
+
 def test_surrogates_are_distinct_and_keep_their_form(spark):
     # All persons, addresses and numbers are made up for the test.
     rows = [(i, f"Mr {a}{b} wrote from {a}{b}@mail.example.com") for i, (a, b) in enumerate(
