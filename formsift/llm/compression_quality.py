@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.llm.labelled import fit_logistic, held_out, label_votes, training_documents
-from formsift.llm.texts import read_table
+from formsift.llm.texts import read_table, stored
 
 SAMPLE_DOCS = 4000      # labelled texts of each kind that the model is fitted on, at most
-EXCERPT_CHARS = 4096    # characters of a fitting text that are used, at most
 DICTIONARY_BYTES = 112_640
 BLOCK_BYTES = 2048
 LEVEL = 3
@@ -71,25 +70,35 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> QualityModel:
-    """Fit on at most ``sample_docs`` documents of each value of ``labels.quality``."""
+    """Fit on the whole texts of at most ``sample_docs`` documents of each value of
+    ``labels.quality``.  Half of them build the dictionaries, the others calibrate."""
     votes = label_votes(labels, "quality")
-    rows = training_documents(docs, votes, sample_docs).select(
-        "label", F.substring("text", 1, EXCERPT_CHARS).alias("text"),
-        F.xxhash64("doc_id", "text").alias("draw")).collect()
-    rows.sort(key=lambda r: r["draw"])
-    texts = {kind: [r["text"].encode() for r in rows if r["label"] == kind] for kind in (0, 1)}
-    if min(map(len, texts.values())) < 8:
+    draw = F.xxhash64("doc_id", "text")
+    rows = stored(training_documents(docs, votes, sample_docs).select("label", "text", draw.alias("draw")),
+                  "rated-texts")
+    builds = F.col("draw") % 2 == 0
+    samples: dict[int, list[bytes]] = {0: [], 1: []}
+    for r in rows.where(builds).sort("draw").toLocalIterator():
+        text = r["text"].encode()
+        samples[r["label"]] += [text[i:i + BLOCK_BYTES] for i in range(0, len(text), BLOCK_BYTES)]
+    if min(map(len, samples.values())) < 4:
         return QualityModel(None, None)
-    # Even texts build the dictionaries, odd ones calibrate.
-    dictionaries = tuple(_dictionary(texts[kind][0::2]) for kind in (0, 1))
-    compressors = _compressors(dictionaries)
-    x = np.array([_features(t, compressors) for kind in (0, 1) for t in texts[kind][1::2]])
-    y = np.repeat([0.0, 1.0], [len(texts[kind][1::2]) for kind in (0, 1)])
-    weights = fit_logistic(x, y, ridge=1e-6)
+    dictionaries = (_dictionary(samples[0]), _dictionary(samples[1]))
+
+    def measure(batches):
+        compressors = _compressors(dictionaries)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("draw"), batch.column("label"), pa.array(
+                [_features(t.as_py(), compressors) for t in batch.column("text").cast(pa.binary())],
+                pa.list_(pa.float64()))], ["draw", "label", "x"])
+    measured = sorted(rows.where(~builds).mapInArrow(measure, "draw long, label int, x array<double>").collect())
+    y = np.array([float(r["label"]) for r in measured])
+    if len(set(y)) < 2:
+        return QualityModel(None, None)
+    weights = fit_logistic(np.array([r["x"] for r in measured]), y, ridge=1e-6)
     # Both kinds were drawn up to the same number: restore the corpus's own odds.
     total = {r["label"]: r["count"] for r in votes.groupBy("label").count().collect()}
-    drawn = np.log(max(1, (y == 1).sum()) / max(1, (y == 0).sum()))
-    weights[-1] += np.log(total[1] / total[0]) - drawn
+    weights[-1] += np.log(total[1] / total[0]) - np.log((y == 1).sum() / (y == 0).sum())
     return QualityModel(dictionaries, weights)
 
 

@@ -7,7 +7,8 @@ it stands in, and the words next to it.  It learns from labelled findings.
 
 Everything runs as DataFrame expressions and Spark's own learning library.  Defined results:
 null and empty texts have no findings; repeated rows have findings of their own; columns other
-than those named are ignored.
+than those named are ignored; without labelled findings of both kinds nothing tells them apart, and
+every candidate is returned with the probability 0.5.
 """
 
 from __future__ import annotations
@@ -78,11 +79,13 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     return findings.select("*", *[c.cast("double").alias(f"f_{n}") for n, c in _features(dictionary).items()])
 
 
-def fit_filter(labelled: DataFrame, dictionary: list[str], limit: int = FITTED_FINDINGS) -> PipelineModel:
+def fit_filter(labelled: DataFrame, dictionary: list[str], limit: int = FITTED_FINDINGS) -> PipelineModel | None:
     """A forest fitted on ``(finding, before, after, label)``, label 1 for true secrets; of more
-    than ``limit`` findings those with the smallest hashes are used."""
+    than ``limit`` findings those with the smallest hashes are used.  None without both labels."""
     drawn = labelled.where("label is not null and finding is not null").orderBy(
         F.xxhash64("finding", "before", "after")).limit(limit)
+    if drawn.select("label").distinct().count() < 2:
+        return None
     rows = with_features(drawn.withColumn("label", F.col("label").cast("double")), dictionary)
     names = [c for c in rows.columns if c.startswith("f_")]
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=7, featuresCol="features", labelCol="label")
@@ -90,8 +93,10 @@ def fit_filter(labelled: DataFrame, dictionary: list[str], limit: int = FITTED_F
                             forest]).fit(rows)
 
 
-def judge(findings: DataFrame, model: PipelineModel, dictionary: list[str]) -> DataFrame:
-    """``findings`` with ``probability`` of being a true secret."""
+def judge(findings: DataFrame, model: PipelineModel | None, dictionary: list[str]) -> DataFrame:
+    """``findings`` with ``probability`` of being a true secret, 0.5 without a model."""
+    if model is None:
+        return findings.withColumn("probability", F.lit(0.5))
     judged = model.transform(with_features(findings, dictionary))
     return judged.select(*findings.columns, vector_to_array("probability")[1].alias("probability"))
 
