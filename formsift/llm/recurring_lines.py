@@ -71,7 +71,7 @@ def line_marks(lines: Column) -> Column:
     own = F.filter(F.array_distinct(F.transform(lines, F.trim)), lambda x: x != "")
     return F.transform(own, lambda x: F.struct(
         F.length(x).alias("size"),
-        F.slice(F.array_sort(F.array_distinct(F.transform(
+        F.slice(F.sort_array(F.array_distinct(F.transform(
             F.regexp_extract_all(x, F.lit(_PASSAGE), F.lit(0)), lambda p: F.xxhash64(p)))), 1, MARKS).alias("marks")))
 
 
@@ -99,7 +99,11 @@ def recurring_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     lines = F.split("text", "\n")
     keyed = stored(docs.where("length(text) > 0").select(
         _doc_key(), F.array_distinct(F.flatten(line_templates(lines))).alias("keys"),
-        line_marks(lines).alias("lines")).dropDuplicates(["doc_key"]), "line-templates")
+        line_marks(lines).alias("lines"), F.monotonically_increasing_id().alias("row")), "line-templates")
+    # Repeated rows count once.  They are few, so only their keys take part in a shuffle.
+    repeated = stored(keyed.groupBy("doc_key").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("rows"))
+                           .where("rows > 1").drop("rows"), "repeated-rows")
+    keyed = keyed.join(repeated, "doc_key", "left").where("first IS NULL OR row = first")
     enough = F.when(F.col("key").bitwiseAND(F.lit(1)) == 1, max(min_docs, SHORT_MIN_DOCS)).otherwise(min_docs)
     common = stored(keyed.select(F.explode("keys").alias("key")).groupBy("key")
                          .agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= enough), "common-templates")

@@ -58,6 +58,16 @@ def test_notice_of_many_lines_goes_from_under_a_single_own_line(spark):
     assert _cleaned(spark, [f"{t}\n{notice}" for t in own]) == own
 
 
+def test_repeated_rows_count_once(spark):
+    rng = random.Random(4)
+    text = "\n".join(_sentence(rng, 12) for _ in range(3))
+    rows = spark.createDataFrame([(1, text)] * 5 + [(2, text)], "doc_id long, text string")
+    assert {r["text"] for r in drop_recurring_lines(rows).collect()} == {text}
+    notice = "This page is held by the office of public records"
+    rows = spark.createDataFrame([(i, f"{_sentence(rng, 12)}\n{notice}") for i in (1, 2)] * 4, "doc_id long, text string")
+    assert all(notice in r["text"] for r in drop_recurring_lines(rows).collect())
+
+
 def test_edited_copies_keep_their_lines(spark):
     rng = random.Random(3)
     lines = [_sentence(rng, n) for n in (40, 25, 60, 12, 30)]
