@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 RECEIVED_PATTERN = (r"^(\d{4})([-/])(\d{1,2})\2(\d{1,2})"
                     r"(?:[ T](\d{1,2}):(\d{1,2}):(\d{1,2})(?:\.(\d+))?)?$")
 
+# Receipt time whose date ends with the year: two numbers and the year joined by the same "/",
+# "-" or ".", then optionally " " or "T" and hours:minutes, with or without seconds.
+YEAR_LAST_PATTERN = (r"^(\d{1,2})([-/.])(\d{1,2})\2(\d{4})"
+                     r"(?:[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?$")
+
 # First number in a text: optional minus, digits with grouping commas, optional fraction.
 NUMBER_PATTERN = r"(-?(?:\d[\d,]*(?:\.\d*)?|\.\d+))"
 
@@ -48,6 +53,29 @@ def parse_received(text: Column | str) -> Column:
     return F.when(matched, ts)
 
 
+def is_year_last(text: Column | str) -> Column:
+    """True when a receipt time ends its date with the year, whatever order the rest has."""
+    return F.coalesce(F.trim(_col(text)).rlike(YEAR_LAST_PATTERN), F.lit(False))
+
+
+def parse_year_last(text: Column | str, month_first: bool) -> Column:
+    """Parse a receipt time whose date ends with the year into ``timestamp_ntz``, reading the
+    date day-first or month-first.  Other texts and impossible dates or times give NULL."""
+    s = F.trim(_col(text))
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(s, YEAR_LAST_PATTERN, i)
+
+    def clock(i: int) -> Column:
+        return F.when(part(i) == "", 0).otherwise(part(i).try_cast("int"))
+
+    day, month = (part(3), part(1)) if month_first else (part(1), part(3))
+    ts = F.try_make_timestamp_ntz(part(4).try_cast("int"), month.try_cast("int"),
+                                  day.try_cast("int"), clock(5), clock(6),
+                                  clock(7).cast("decimal(16,6)"))
+    return F.when(is_year_last(s) & (clock(7) < 60), ts)
+
+
 def first_number(text: Column | str) -> Column:
     """The first number in a text as a double, ignoring surrounding text and grouping
     commas ("about 7" -> 7.0, "1,250 staff" -> 1250.0); NULL when there is none."""
