@@ -1,134 +1,103 @@
 """The cleaned parent table maintained while submissions stream in.
 
-A custom stateful operator (``applyInPandasWithState``) keyed by the visit key keeps the
-ranking fields of the key's current winner as state.  For each micro-batch it ranks the
-key's new rows chunk by chunk (pandas, vectorised), compares the best with the stored
-winner, emits the new winner row when it changes and emits every ``_index`` that lost.
-The state per key is one small tuple, however many submissions the key receives.
+A submission may be exported again with other answers, even under another visit; its copy in the
+export file with the smallest name counts, whenever that file arrives.  So a late file can take a
+submission out of one visit and put it into another, and the first visit then needs its runner-up.
+All current submissions are therefore kept, each marked as winning its visit or not, in hash
+buckets of the visit key; a second bucketed table tells under which visit each of them lies.  A
+micro-batch reads and rewrites only the buckets of the visits that its submissions join or leave.
+
+Updates carry the number of their micro-batch, and the table of places is written last.  A batch
+that is repeated after a stop finds its update made, or makes it again from the same state.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType)
+from pyspark.sql.types import BooleanType, StructType
 
-from formsift.operators.resolve import latest_order
-from formsift.operators.tables import first_per_group
-from formsift.plans.checklist import PARENT_KEY, keyed_parents
+from formsift.operators.resolve import with_winner
+from formsift.operators.tables import written
+from formsift.plans.checklist import PARENT_KEY
+from formsift.plans.parent import parent_submissions
+from formsift.sources.buckets import BucketStore
 from formsift.sources.schemas import CHECKLISTS
-from formsift.streaming.common import (CommittedRows, export_stream, run_until_caught_up)
-
-STATE_SCHEMA = StructType([StructField("no_time", BooleanType()),
-                           StructField("neg_time", LongType()),
-                           StructField("index", LongType()),
-                           StructField("file", StringType())])
-
-
-def _output_schema(keyed: DataFrame) -> StructType:
-    return StructType([*keyed.schema.fields, StructField("kind", StringType())])
-
-
-def winner_tracker(columns: list[str]):
-    """The per-key update function.  Self-contained, so executors need not import this
-    package to run it."""
-    key_names = list(PARENT_KEY)
-
-    def update(key, chunks, state):
-        import pandas as pd
-
-        def rank(row):
-            received = row["received"]
-            missing = bool(pd.isna(received))
-            neg = 0 if missing else -int(pd.Timestamp(received).value // 1000)
-            return (missing, neg, int(row["_index"]), row["export_file"] or "")
-
-        best, best_rank, seen = None, None, set()
-        for chunk in chunks:
-            if chunk.empty:
-                continue
-            seen.update(int(i) for i in pd.unique(chunk["_index"]))
-            ordered = chunk.assign(__missing=chunk["received"].isna()).sort_values(
-                ["__missing", "received", "_index", "export_file"],
-                ascending=[True, False, True, True], na_position="last")
-            top = ordered.iloc[0]
-            top_rank = rank(top)
-            if best_rank is None or top_rank < best_rank:
-                best, best_rank = ordered.iloc[[0]][columns], top_rank
-        if best is None:
-            return
-        winner_index = best_rank[2]
-        if state.exists:
-            stored = tuple(state.get)
-            seen.add(int(stored[2]))
-            if stored <= best_rank:
-                winner_index = int(stored[2])
-                best = None
-        if best is not None:
-            state.update(best_rank)
-            out = best.copy()
-            out["kind"] = "winner"
-            yield out
-        lost = sorted(i for i in seen if i != winner_index)
-        if lost:
-            frame = pd.DataFrame({c: [None] * len(lost) for c in columns})
-            frame["_index"] = lost
-            for i, k in enumerate(key_names):
-                frame[k] = [key[i]] * len(lost)
-            frame["kind"] = "superseded"
-            yield frame[columns + ["kind"]]
-
-    return update
-
-
-def latest_updates(stream: DataFrame, facilities: DataFrame, unit_codes: DataFrame) -> DataFrame:
-    """Streaming winner and superseded rows of the keys each micro-batch touches."""
-    keyed = keyed_parents(stream, facilities, unit_codes)
-    columns = keyed.columns
-    return keyed.groupBy(*PARENT_KEY).applyInPandasWithState(
-        winner_tracker(columns), _output_schema(keyed), STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+from formsift.streaming.common import CommittedRows, export_stream, run_until_caught_up
+
+_SHOWN = (*CHECKLISTS.names, *PARENT_KEY, "received")
 
 
 class LatestSubmissionStream:
     """Run the stream over export files in ``folder`` with its state under ``state_root``."""
 
     def __init__(self, spark: SparkSession, folder: str, state_root: str,
-                 facilities: DataFrame, unit_codes: DataFrame):
+                 facilities: DataFrame, unit_codes: DataFrame, buckets: int = 64):
         self.spark, self.folder, self.state_root = spark, folder, state_root.rstrip("/")
         self.facilities, self.unit_codes = facilities, unit_codes
-        self.changes = CommittedRows(spark, f"{self.state_root}/changes")
+        keyed = self._submissions(spark.createDataFrame([], CHECKLISTS)).schema
+        place = StructType([keyed[c] for c in ("_index", "export_file", *PARENT_KEY)])
+        self.visits = BucketStore(spark, f"{self.state_root}/visits",
+                                  StructType([*keyed.fields]).add("wins", BooleanType()), PARENT_KEY, buckets)
+        self.places = BucketStore(spark, f"{self.state_root}/places", place, ["_index"], buckets)
+        self.losses = CommittedRows(spark, f"{self.state_root}/losses")
+
+    def _submissions(self, checklists: DataFrame) -> DataFrame:
+        return parent_submissions(checklists, self.facilities, self.unit_codes).select(*_SHOWN)
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        scratch = f"{self.state_root}/batches/{batch_id}-{uuid.uuid4().hex[:8]}"
+        arrived = written(self._submissions(batch), f"{scratch}/arrived")
+        known = self.places.read(self.places.touched(arrived))
+        earlier = known.select("_index", F.col("export_file").alias("__file"), F.lit(True).alias("__known"))
+        counts = F.col("__known").isNull() | (F.col("export_file") < F.col("__file"))
+        come = written(arrived.join(earlier, "_index", "left").where(counts).select(*_SHOWN), f"{scratch}/come")
+        left = known.join(come, "_index", "left_semi")
+        touched = self.visits.touched(come.select(*PARENT_KEY).unionByName(left.select(*PARENT_KEY)))
+        if not touched:
+            return
+        if self.visits.last_number() < batch_id:
+            rest = self.visits.read(touched).join(come, "_index", "left_anti")
+            # New submissions count as winners so far, so that those that lose at once are reported.
+            members = rest.unionByName(come.withColumn("wins", F.lit(True))).withColumnRenamed("wins", "won")
+            ranked = with_winner(written(members, f"{scratch}/members"), PARENT_KEY, "_index", "received")
+            ranked = written(ranked.withColumn("wins", F.col("_index") == F.col("winner_index")),
+                             f"{scratch}/ranked")
+            self.losses.append(ranked.where("won AND NOT wins").select("_index", "winner_index"), batch_id)
+            self.visits.replace(ranked, touched, number=batch_id)
+        if self.places.last_number() < batch_id:
+            changed = self.places.touched(come)
+            stay = self.places.read(changed).join(come, "_index", "left_anti")
+            self.places.replace(stay.unionByName(come.select(*stay.columns)), changed, number=batch_id)
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
-        updates = latest_updates(
-            export_stream(self.spark, self.folder, "checklists", max_files_per_trigger),
-            self.facilities, self.unit_codes)
-        query = (updates.writeStream.outputMode("append")
-                 .foreachBatch(self.changes.append)
+        stream = export_stream(self.spark, self.folder, "checklists", max_files_per_trigger)
+        query = (stream.writeStream.foreachBatch(self._on_batch)
                  .option("checkpointLocation", f"{self.state_root}/checkpoint")
                  .trigger(availableNow=True).start())
         run_until_caught_up(query)
 
     def winners(self) -> DataFrame:
-        """The maintained cleaned table: the best winner ever emitted for each key."""
-        rows = self.changes.committed().where(F.col("kind") == "winner")
-        best = first_per_group(rows, PARENT_KEY, latest_order("received", "_index",
-                                                              "export_file"))
-        return best.drop("kind", "batch_id")
+        """The maintained cleaned table with the visit key and receipt time of each row."""
+        return self.visits.read().where("wins").drop("wins")
 
     def cleaned(self) -> DataFrame:
         return self.winners().select(*CHECKLISTS.names)
 
+    def superseded(self) -> DataFrame:
+        """``_index`` values that lose their visit now (for the child cascade)."""
+        return self.visits.read().where("NOT wins").select("_index")
+
+    def newly_superseded(self) -> DataFrame:
+        """``_index`` and ``winner_index`` of the submissions that lost their visit, by the
+        micro-batch (``batch_id``) in which they did."""
+        return self.losses.committed()
+
     def store(self, root: str) -> str:
         """Publish the maintained cleaned table and the superseded ids under ``root`` as a
         new bundle version (replacing the previous stored table for readers)."""
         from formsift.plans.pipeline import publish
         return publish(self.spark, {"checklists": self.cleaned(),
                                     "superseded": self.superseded()}, root)
-
-    def superseded(self) -> DataFrame:
-        """``_index`` values emitted as superseded (for the child cascade)."""
-        lost = self.changes.committed().where(F.col("kind") == "superseded")
-        return lost.select("_index").distinct().join(
-            self.winners().select("_index"), "_index", "left_anti")
