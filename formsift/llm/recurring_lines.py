@@ -43,7 +43,9 @@ _PASSAGE = r"\S.{14,}?[a-mA-M.,;](?=\s|$)|\S.*$"
 
 def line_templates(lines: Column) -> Column:
     """For each line of an array the keys of its templates, the line itself first."""
-    masked = F.transform(lines, lambda x: F.regexp_replace(F.trim(x), _FIELD, "<*>"))
+    # Most lines hold no digit, which is quicker to see than to replace fields.
+    masked = F.transform(lines, lambda x: F.when(
+        x.rlike("[0-9]"), F.regexp_replace(F.trim(x), _FIELD, "<*>")).otherwise(F.trim(x)))
     tokens = F.transform(masked, lambda x: F.split(x, r"\s+"))
     rest = LEADING_TOKENS + 1
 
