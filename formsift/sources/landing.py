@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formsift.functions.parsing import parse_received
-from formsift.operators.tables import union_all_by_name
+from formsift.operators.tables import union_all_by_name, written
 from formsift.plans.checklist import SUBMISSIONS_SQL, decode_site_unit, received_sql
+from formsift.session import new_work_dir
 from formsift.sources.schemas import CHILD_TABLES, FORM_TABLES
 from formsift.sources.tables import Tables
 
@@ -47,11 +48,14 @@ def quarantine_reason(landed: DataFrame) -> DataFrame:
     return landed.withColumn("reason", reason)
 
 
-def split_valid(checklists: DataFrame, facilities: DataFrame,
-                unit_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Landed submissions split into (valid rows, quarantined rows with reason)."""
+def split_valid(checklists: DataFrame, facilities: DataFrame, unit_codes: DataFrame,
+                work_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Landed submissions split into (valid rows, quarantined rows with reason).  Jobs that use
+    both parts name a ``work_dir`` on shared storage, so that the landing runs once."""
     landed = decode_site_unit(land_parent(checklists), facilities, unit_codes)
     checked = quarantine_reason(landed)
+    if work_dir:
+        checked = written(checked, f"{work_dir}/checked")
     valid = checked.where(F.col("reason").isNull()).drop("reason", "site", "unit")
     bad = checked.where(F.col("reason").isNotNull()).drop("site", "unit")
     return valid, bad
@@ -61,7 +65,7 @@ def write_landing(spark: SparkSession, root: str, out_root: str) -> dict[str, st
     """Land all form tables under ``out_root``: the parent split into valid and
     quarantined rows, each child table as one row per child row id."""
     t = Tables(spark, root)
-    valid, bad = split_valid(t.checklists, t.facilities, t.unit_codes)
+    valid, bad = split_valid(t.checklists, t.facilities, t.unit_codes, new_work_dir(spark, "landing"))
     paths = {"checklists": f"{out_root}/checklists",
              "checklists_quarantine": f"{out_root}/checklists_quarantine"}
     valid.write.mode("errorifexists").parquet(paths["checklists"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formsift.operators.tables import distinct_copies
 from formsift.plans.parent import clean_parents, compared_columns
-from formsift.sources.landing import land_parent
+from formsift.sources.landing import land_parent, quarantine_bad_submissions, write_landing
 from formsift.sources.tables import Tables
 from formsift.streaming.ingest import ExportIngestStream
 from formsift.streaming.latest import LatestSubmissionStream
@@ -68,6 +68,16 @@ def test_late_copy_moves_a_submission_to_its_visit(spark, data_dir, scratch):
     assert lost and lost <= {r[0] for r in job.newly_superseded().select("_index").collect()}
 
 
+def test_written_landing_splits_each_submission_once(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    paths = write_landing(spark, root, scratch)
+    valid, bad = (spark.read.parquet(paths[n]) for n in ("checklists", "checklists_quarantine"))
+    ids = Tables(spark, root).checklists.select("_index").distinct()
+    assert valid.select("_index").unionByName(bad.select("_index")).exceptAll(ids).isEmpty()
+    assert valid.count() + bad.count() == ids.count()
+    assert bad.select("_index", "export_file", "reason").exceptAll(quarantine_bad_submissions(spark, root)).isEmpty()
+
+
 def test_compared_columns_follow_the_files(spark, data_dir, scratch):
     source = os.path.join(data_dir, "sf0.001")
     for name in ("checklists", "hand_hygiene_rooms", "kmc_rooms"):
