@@ -157,6 +157,12 @@ def test_approximate_reports_are_within_bounds(spark, root):
             assert r["_submitted_by"] not in heavy
 
 
+def test_sketches_of_small_months_stay_small(spark, root):
+    plan = reports.approx_visits_by_site_month(spark, root)._jdf.queryExecution().executedPlan().toString()
+    # Sketches of a fixed size for every site and month at once would fill a task's memory.
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+
+
 def test_delay_quantiles_have_ranks_close_to_exact(spark, root):
     from formsift.functions.parsing import time_between
     t = Tables(spark, root)
