@@ -123,6 +123,17 @@ def test_bundle_reads_back_unchanged(spark, root):
     assert len(rows) == 8 and all(r["same"] for r in rows)
 
 
+def test_bundle_check_finds_changed_rows_without_moving_them(spark, scratch):
+    rows = spark.createDataFrame([(1, None), (1, None), (None, 2)], "a long, b long")
+    told = pipeline.publish_with_digests(spark, {"t": rows}, scratch)
+    report = pipeline.roundtrip_report(spark, told, scratch)
+    assert report.first().asDict() == {"table_name": "t", "rows_read": 3, "columns_read": 2, "same": True}
+    assert "hashpartitioning" not in report._jdf.queryExecution().executedPlan().toString()
+    for other in ([(None, 1), (1, None), (None, 2)], [(1, None), (None, 2), (None, 2)], [(1, None)]):
+        pipeline.publish(spark, {"t": spark.createDataFrame(other, rows.schema)}, scratch)
+        assert not pipeline.roundtrip_report(spark, told, scratch).first()["same"]
+
+
 def test_review_clusters_match_union_find(spark, root):
     members = reviews.review_members(spark, root).collect()
     by_review = {}
@@ -203,6 +214,13 @@ def test_written_room_stage_gives_the_same_cleaning(spark, root, scratch):
         map(repr, written.audit().collect()))
 
 
+def test_written_room_stage_settles_deletions_once(spark, root, scratch):
+    written = rooms.room_cleaning(spark, root).written(scratch, "as_coded")
+    for df in (written.status, written.parents, written.deleted("as_coded")):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and "Aggregate" not in plan
+
+
 def test_room_rows_join_their_parents_once(spark, root):
     cleaning = rooms.room_cleaning(spark, root)
     for df in cleaning.survivors.values():
