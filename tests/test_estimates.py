@@ -101,3 +101,20 @@ def test_empty_tables_have_no_estimates(spark, data_dir):
     assert estimates.misfiled_pairs(parent_submissions(none, t.facilities, t.unit_codes), rooms).count() == 0
     answers, accounts = estimates.answer_estimates(submissions_with_winner(none, t.facilities, t.unit_codes))
     assert answers.count() == accounts.count() == 0
+
+
+def test_turns_move_sums_of_accounts_not_cases(spark):
+    # Made-up visits: two accounts of five answer each, one of them may be unnamed.
+    rows = [(i, i // 2, f"account {(i + i // 10) % 5}" if i % 11 else None, i - i % 2, *[(i * k // 3) % 2 for k in range(7)])
+            for i in range(4000)]
+    submissions = spark.createDataFrame(rows, "_index long, site long, _submitted_by string, winner_index long, "
+                                        + ", ".join(f"{q} long" for q in PARENT_ANSWERS)).selectExpr(
+        "*", "1L AS unit", "DATE'2024-01-01' AS visit_date")
+    cases, accounts = estimates.answer_cases(submissions)
+    sums = estimates.chance_sums(cases, accounts.count(), None, None)
+    assert cases.count() == 2000 * len(PARENT_ANSWERS)
+    assert sums.count() <= cases.rdd.getNumPartitions() * (5 + len(PARENT_ANSWERS) + 1)
+    given = {(r["of"], r["number"]): r["n"] for r in sums.groupBy("of", "number").agg({"given": "sum"})
+             .withColumnRenamed("sum(given)", "n").collect()}
+    named = sum(r[2] is not None for r in rows)
+    assert sum(n for (of, _), n in given.items() if of == 0) == named * len(PARENT_ANSWERS)
