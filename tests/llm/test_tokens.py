@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import random
+
 import numpy as np
 import pytest
 
@@ -19,6 +22,31 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     assert own.encode(TEXTS) == whole == own.encode(TEXTS)
 
 
+def test_new_words_of_common_letters_need_no_tokenizer(monkeypatch):
+    own = PieceEncoder(tokenizer_path(token_files.TOKENIZER))
+    # Made-up words, numbers and signs.
+    signs = random.Random(5).choices("aeinrstéßÄØ'sdl019.,;#-  \n\t\xa0²", k=20_000)
+    texts = ["".join(signs[i:i + 50]) for i in range(0, len(signs), 50)]
+    whole = [own._ids(t).tobytes() for t in texts]
+    monkeypatch.setattr(own, "_ids", None)
+    assert own.encode(texts) == whole
+
+
+def test_tokens_with_word_ends_are_what_their_letters_merge_to():
+    """Only then may the quicker encoder take a known word at once and merge by the joined letters."""
+    with open(tokenizer_path(token_files.TOKENIZER), encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    ranks, end = {tuple(m): i for i, m in enumerate(model["merges"])}, model["end_of_word_suffix"]
+    for token in model["vocab"]:
+        ends = token.endswith(end) and token != end
+        parts = [*token.removesuffix(end)] if ends else [*token]
+        parts[-1] += end * ends
+        while len(parts) > 1:
+            rank, i = min((ranks.get(pair, len(ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
+            assert rank < len(ranks), token
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+
+
 def test_blocks_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, 127, 128, 129, 1000):
